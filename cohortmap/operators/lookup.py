@@ -25,12 +25,10 @@ def conform_hierarchy(df: DataFrame, hierarchy: DataFrame, child: Column | str,
                          F.col("district").alias(f"{_KEY}_parent"),
                          F.col("subdistrict").alias(f"{_KEY}_child"))
     child = F.col(child) if isinstance(child, str) else child
-    joined = (df.withColumn(_KEY, match_key(child))
-              .join(F.broadcast(h), _KEY, "left")
-              .drop(_KEY))
-    return (joined.withColumn(out_parent, F.col(f"{_KEY}_parent"))
-            .withColumn(out_child, F.col(f"{_KEY}_child"))
-            .drop(f"{_KEY}_parent", f"{_KEY}_child"))
+    keep = [c for c in df.columns if c not in (out_parent, out_child)]
+    joined = df.select(*keep, match_key(child).alias(_KEY)).join(F.broadcast(h), _KEY, "left")
+    return joined.select(*keep, F.col(f"{_KEY}_parent").alias(out_parent),
+                         F.col(f"{_KEY}_child").alias(out_child))
 
 
 def keyed_lookup(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: Column,
@@ -41,4 +39,4 @@ def keyed_lookup(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: C
     A NULL key never matches.
     """
     lk = lookup.select(lookup_key.alias(_KEY), *[F.col(c) for c in cols])
-    return df.withColumn(_KEY, df_key).join(lk, _KEY, how).drop(_KEY)
+    return df.select("*", df_key.alias(_KEY)).join(lk, _KEY, how).drop(_KEY)

@@ -42,10 +42,14 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, bound_by: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    A larger side is returned unmarked, so the join falls back to a shuffle
-    (and adaptive execution may still broadcast it if it turns out small).
+    ``bound_by`` is a frame known to have at least as many rows as ``df`` (for
+    example the raw table ``df`` was reduced from); checking it instead avoids
+    computing ``df`` twice. A larger side is returned unmarked, so the join
+    falls back to a shuffle (and adaptive execution may still broadcast it at
+    run time if it turns out small).
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    probe = df if bound_by is None else bound_by
+    return F.broadcast(df) if row_count_at_most(probe, max_rows) else df

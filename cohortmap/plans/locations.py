@@ -34,7 +34,7 @@ def _lookup_rows(postal_areas: DataFrame, cfg: PipelineConfig) -> DataFrame:
                                 F.col("suburb").alias("lookup_suburb"),
                                 F.col("district").alias("lookup_district"),
                                 F.col("subdistrict").alias("lookup_subdistrict"))
-    return bounded_broadcast(keyed, cfg.broadcast_rows)
+    return bounded_broadcast(keyed, cfg.broadcast_rows, bound_by=postal_areas)
 
 
 def postal_fallback_candidates(records: DataFrame, postal_areas: DataFrame,
@@ -87,7 +87,7 @@ def best_location_per_person(records: DataFrame, postal_areas: DataFrame, hierar
                              cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """One preferred conformed location per cohort person (both names NULL when none conforms)."""
     best_lookup = bounded_broadcast(best_postal_area(postal_areas, hierarchy, cfg.cleaning),
-                                    cfg.broadcast_rows)
+                                    cfg.broadcast_rows, bound_by=postal_areas)
     geo = conform_hierarchy(records, hierarchy, clean_subdistrict(F.col("subdistrict"), cfg.cleaning),
                             out_parent="_geo_district", out_child="_geo_subdistrict")
     with_lookup = keyed_lookup(
@@ -119,23 +119,26 @@ def resolve_buckets(best: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Da
     lab = cfg.labels
     rule = classify_by_rules(cfg.rules)
     no_address = all_null([*ADDRESS_LINES, "postal_code"]) | placeholder_test()
-    routed = best.withColumn("_rule", rule).withColumn("bucket", route_rows([
+    bucket = route_rows([
         ("mapped", F.col("district").isNotNull()),
         ("no_address", no_address),
         ("rule", F.col("_rule.rule").isNotNull()),
-    ], "outside"))
+    ], "outside")
     b = F.col("bucket")
-    return routed.withColumns({
-        "district": F.when(b == "mapped", F.col("district"))
-                    .when(b == "no_address", F.lit(lab.unknown_district))
-                    .when(b == "rule", F.col("_rule.district"))
-                    .otherwise(F.lit(lab.outside)),
-        "subdistrict": F.when(b == "mapped", F.col("subdistrict"))
-                       .when(b == "no_address", F.lit(lab.unknown_subdistrict))
-                       .when(b == "rule", F.col("_rule.subdistrict"))
-                       .otherwise(F.lit(lab.outside)),
-        "rule": F.when(b == "rule", F.col("_rule.rule")),
-    }).drop("_rule")
+    keep = [c for c in best.columns if c not in ("district", "subdistrict")]
+    routed = best.select("*", rule.alias("_rule")).select("*", bucket.alias("bucket"))
+    return routed.select(
+        *keep,
+        F.when(b == "mapped", F.col("district"))
+        .when(b == "no_address", F.lit(lab.unknown_district))
+        .when(b == "rule", F.col("_rule.district"))
+        .otherwise(F.lit(lab.outside)).alias("district"),
+        F.when(b == "mapped", F.col("subdistrict"))
+        .when(b == "no_address", F.lit(lab.unknown_subdistrict))
+        .when(b == "rule", F.col("_rule.subdistrict"))
+        .otherwise(F.lit(lab.outside)).alias("subdistrict"),
+        "bucket",
+        F.when(b == "rule", F.col("_rule.rule")).alias("rule"))
 
 
 def person_locations(best: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

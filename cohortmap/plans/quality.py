@@ -38,7 +38,7 @@ def unknown_postal_codes(addresses: DataFrame, geocodes: DataFrame, postal_areas
     counts = used.groupBy("postal_code").agg(F.sum("_a").cast("bigint").alias("address_rows"),
                                              F.sum("_g").cast("bigint").alias("geocode_rows"))
     known = bounded_broadcast(postal_areas.select(F.rtrim("postal_code").alias("_k")).distinct(),
-                              broadcast_rows)
+                              broadcast_rows, bound_by=postal_areas)
     return (counts.join(known, F.rtrim(counts["postal_code"]) == known["_k"], "left_anti")
             .select("postal_code", "address_rows", "geocode_rows"))
 

@@ -7,8 +7,7 @@ filters and column pruning down to the scan and no type is inferred.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,35 +31,48 @@ def scan_table(spark: SparkSession, source: str, schema: T.StructType) -> DataFr
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The five source tables of the population report."""
+    """The five source tables of the population report.
 
-    persons: DataFrame
-    deaths: DataFrame
-    addresses: DataFrame
-    geocodes: DataFrame
-    postal_areas: DataFrame
+    Tables are read on first use, so a job that needs two of them lists and
+    scans only those two.
+    """
+
+    NAMES = tuple(SOURCE_SCHEMAS)
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise ValueError(f"unknown source tables: {sorted(unknown)}")
+        self._loader = loader
+        self._tables: dict[str, DataFrame] = dict(tables)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if self._loader is None:
+                raise KeyError(f"source table {name!r} was not given")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    persons = property(lambda self: self.table("persons"))
+    deaths = property(lambda self: self.table("deaths"))
+    addresses = property(lambda self: self.table("addresses"))
+    geocodes = property(lambda self: self.table("geocodes"))
+    postal_areas = property(lambda self: self.table("postal_areas"))
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "persons": self.persons,
-            "deaths": self.deaths,
-            "addresses": self.addresses,
-            "geocodes": self.geocodes,
-            "postal_areas": self.postal_areas,
-        }
+        return {name: self.table(name) for name in self.NAMES}
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        d = self.as_dict()
-        d.update(tables)
-        return Sources(**d)
+        """A copy with some tables replaced; the others are still read on first use."""
+        merged = dict(self._tables)
+        merged.update(tables)
+        return Sources(self._loader, **merged)
 
 
 def load_sources(spark: SparkSession, folder: str) -> Sources:
-    """Read the five sources from ``folder``/``<name>.parquet``."""
-    return Sources(**{name: scan_table(spark, table_path(folder, name), schema)
-                      for name, schema in SOURCE_SCHEMAS.items()})
+    """The five sources in ``folder``/``<name>.parquet``, each read on first use."""
+    return Sources(lambda name: load_table(spark, folder, name))
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
