@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
-from cohortmap.plans import areas, cohort, history, locations, quality, report, rules
+from cohortmap.plans import areas, cohort, history, locations, publish, quality, report, rules
 from cohortmap.sources.tables import Sources, area_hierarchy, load_sources
 
 
@@ -290,3 +290,37 @@ def approx_persons_per_postal_code(spark: SparkSession, folder: str) -> DataFram
 def approx_people_per_suburb(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct geocoded people per suburb number."""
     return quality.approx_people_per_suburb(_sources(spark, folder).geocodes)
+
+
+# ---------------------------------------------------------------- publishing jobs
+
+def publish_child_population_report(spark: SparkSession, folder: str, target: str | None = None,
+                                    as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Compute the report, check it, and replace the published report table with it.
+
+    The table at ``target`` (default: ``tables/child_population_report`` under
+    the session's checkpoint folder) is replaced only when every check holds;
+    row_id restarts at 1 on each refresh. Returns the published report.
+    """
+    target = target or publish.default_target(spark, "child_population_report")
+    return publish.publish_child_population_report(_sources(spark, folder), target, as_of)
+
+
+def stage_person_locations(spark: SparkSession, folder: str, target: str | None = None,
+                           as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Resolve every cohort person's location and keep it as a stage table; returns the stage."""
+    target = target or publish.default_target(spark, "person_locations")
+    return publish.stage_person_locations(build_locations(_sources(spark, folder), as_of), target)
+
+
+def validated_source_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load the five sources with declared types, quarantining rows without a usable key."""
+    target = target or publish.default_target(spark, "validated_sources")
+    return publish.validated_source_load(spark, folder, target)
+
+
+def report_backfill_as_of(spark: SparkSession, folder: str, target: str | None = None,
+                          dates=None) -> DataFrame:
+    """The report for each report date (default 31 December 2015 to 2024), published per date."""
+    target = target or publish.default_target(spark, "child_population_report_by_date")
+    return publish.publish_backfill(publish.report_backfill(_sources(spark, folder), dates), target)

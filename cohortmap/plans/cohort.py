@@ -105,3 +105,29 @@ def cohort_exclusion_counts(persons: DataFrame, deaths: DataFrame, as_of=None,
                                  "reason string, _order int")
     return (grid.join(F.broadcast(counts), "reason", "left")
             .select("reason", F.coalesce("persons", F.lit(0)).cast("bigint").alias("persons")))
+
+
+def cohort_over_dates(persons: DataFrame, deaths: DataFrame, dates, ages: tuple[int, int] = COHORT_AGES) -> DataFrame:
+    """Living people with, per person, the report dates on which they are in the age range.
+
+    One row per person in the cohort on at least one date: person_id, sex
+    (recoded) and ``cohort_dates``, an array of struct(as_of, age_years).
+    Deaths are used whole, whatever the date. Each person is read once; the
+    dates are a literal array, so no join or shuffle multiplies the persons.
+    """
+    lo, hi = ages
+    dates = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d) for d in dates]
+    if not dates:
+        raise ValueError("at least one report date is needed")
+    days = [F.lit(d) for d in dates]
+    born = F.col("date_of_birth").between(F.add_months(F.lit(min(dates)), -12 * (hi + 2)), F.lit(max(dates)))
+    dob = F.col("date_of_birth")
+    per_date = F.filter(
+        F.array(*[F.struct(d.alias("as_of"), age_in_years(dob, d).alias("age_years")) for d in days]),
+        lambda s: s["age_years"].between(lo, hi))
+    living = (persons
+              .where(F.col("person_id").isNotNull() & born & F.col("date_of_death").isNull())
+              .select("person_id", "sex", per_date.alias("cohort_dates"))
+              .where(F.size("cohort_dates") > 0))
+    return (living.join(dead_by_register(deaths), "person_id", "left_anti")
+            .select("person_id", recode_sex("sex").alias("sex"), "cohort_dates"))

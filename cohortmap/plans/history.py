@@ -37,7 +37,8 @@ def latest_usable_geocode(geocodes: DataFrame) -> DataFrame:
 def cohort_latest_records(cohort: DataFrame, addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Cohort people with their latest address and latest geocode attached.
 
-    The two are chosen independently. The postal code is the address's when
+    Every cohort column is kept. The two records are chosen independently.
+    The postal code is the address's when
     there is a latest address (which always has one), else the geocode's.
     All three inputs are hash-partitioned on person_id once; the joins reuse it.
     """
@@ -48,7 +49,7 @@ def cohort_latest_records(cohort: DataFrame, addresses: DataFrame, geocodes: Dat
         "person_id", F.col("postal_code").alias("_geocode_postal_code"),
         "suburb_id", "suburb", "district", "subdistrict")
     return (cohort.join(a, "person_id", "left").join(g, "person_id", "left")
-            .select("person_id", "sex", "age_years", "line1", "line2", "line3", "line4",
+            .select(*cohort.columns, "line1", "line2", "line3", "line4",
                     F.coalesce("_address_postal_code", "_geocode_postal_code").alias("postal_code"),
                     "suburb_id", "suburb", "district", "subdistrict"))
 

@@ -28,6 +28,11 @@ BEST_COLUMNS = ("person_id", "sex", "age_years", "line1", "line2", "line3", "lin
 LOCATION_COLUMNS = ("person_id", "sex", "age_years", "district", "subdistrict", "bucket")
 
 
+# Columns of a records frame that describe the location; the others are carried through.
+_LOCATION_INPUTS = ("line1", "line2", "line3", "line4", "postal_code", "suburb_id", "suburb",
+                    "district", "subdistrict")
+
+
 def _lookup_rows(postal_areas: DataFrame, cfg: PipelineConfig) -> DataFrame:
     """The raw lookup keyed for joining, broadcast when its size allows."""
     keyed = postal_areas.select(match_key("postal_code").alias("postal_key"),
@@ -85,7 +90,10 @@ def _prefer(d1: Column, s1: Column, d2: Column, s2: Column) -> Column:
 
 def best_location_per_person(records: DataFrame, postal_areas: DataFrame, hierarchy: DataFrame,
                              cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One preferred conformed location per cohort person (both names NULL when none conforms)."""
+    """One preferred conformed location per cohort person (both names NULL when none conforms).
+
+    Cohort columns of ``records`` (all but the location columns) are carried through.
+    """
     best_lookup = bounded_broadcast(best_postal_area(postal_areas, hierarchy, cfg.cleaning),
                                     cfg.broadcast_rows, bound_by=postal_areas)
     geo = conform_hierarchy(records, hierarchy, clean_subdistrict(F.col("subdistrict"), cfg.cleaning),
@@ -97,8 +105,9 @@ def best_location_per_person(records: DataFrame, postal_areas: DataFrame, hierar
     gd, gs = F.col("_geo_district"), F.col("_geo_subdistrict")
     ld, ls = F.col("lookup_district"), F.col("lookup_subdistrict")
     take_geo = F.coalesce(_prefer(gd, gs, ld, ls), F.lit(False)) | ld.isNull()
+    carried = [c for c in records.columns if c not in _LOCATION_INPUTS]
     return with_lookup.select(
-        "person_id", "sex", "age_years", "line1", "line2", "line3", "line4", "postal_code",
+        *carried, "line1", "line2", "line3", "line4", "postal_code",
         F.when(take_geo, gd).otherwise(ld).alias("district"),
         F.when(take_geo, gs).otherwise(ls).alias("subdistrict"),
         # Whether the geocode's own names gave the chosen area.

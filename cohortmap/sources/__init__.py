@@ -1,7 +1,13 @@
 """Sources and sinks: declared schemas, table scans, published tables."""
 
 from cohortmap.sources.schemas import REPORT, SOURCE_KEYS, SOURCE_SCHEMAS
-from cohortmap.sources.sinks import current_version, read_published, refresh_table, snapshot_stage
+from cohortmap.sources.sinks import (
+    TableCheckFailed,
+    current_version,
+    read_published,
+    refresh_table,
+    snapshot_stage,
+)
 from cohortmap.sources.tables import (
     Sources,
     area_hierarchy,
@@ -14,7 +20,7 @@ from cohortmap.sources.tables import (
 from cohortmap.sources.workdir import new_run_dir, shared_dir
 
 __all__ = [
-    "REPORT", "SOURCE_KEYS", "SOURCE_SCHEMAS", "Sources", "area_hierarchy", "current_version",
+    "REPORT", "SOURCE_KEYS", "TableCheckFailed", "SOURCE_SCHEMAS", "Sources", "area_hierarchy", "current_version",
     "inline_lookup", "load_sources", "load_table", "new_run_dir", "read_published",
     "refresh_table", "scan_table", "shared_dir", "snapshot_stage", "table_path",
 ]
