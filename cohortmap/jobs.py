@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
-from cohortmap.plans import areas, cohort, history, locations, publish, quality, report, rules
+from cohortmap.plans import areas, cohort, history, learn, locations, publish, quality, report, rules
 from cohortmap.sources.tables import Sources, area_hierarchy, load_sources
 
 
@@ -324,3 +324,10 @@ def report_backfill_as_of(spark: SparkSession, folder: str, target: str | None =
     """The report for each report date (default 31 December 2015 to 2024), published per date."""
     target = target or publish.default_target(spark, "child_population_report_by_date")
     return publish.publish_backfill(publish.report_backfill(_sources(spark, folder), dates), target)
+
+
+# ---------------------------------------------------------------- learning jobs
+
+def learned_subdistrict_from_address(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Areas learned from mapped people's addresses, predicted for held-out and unplaced people."""
+    return learn.learned_subdistrict_from_address(build_resolved(_sources(spark, folder), as_of))

@@ -26,8 +26,8 @@ def spark():
     session = build_session(app="cohortmap-tests", master="local[8]", shuffle_partitions=8,
                             conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cohortmap-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortmap-test-"))
     yield session
     session.stop()
 
