@@ -39,12 +39,21 @@ def dead_by_register(deaths: DataFrame) -> DataFrame:
 
 
 def person_death_dates(persons: DataFrame, deaths: DataFrame) -> DataFrame:
-    """One row per person and matching register row; the person's own date comes first."""
-    d = deaths.select("person_id", F.col("date_of_death").alias("_register_date"))
-    return (persons.select("person_id", "date_of_death")
-            .join(d, "person_id", "left")
-            .select("person_id",
-                    F.coalesce("date_of_death", "_register_date").alias("date_of_death")))
+    """One row per person and matching register row; the person's own date comes first.
+
+    People without a register row get one row. The register drives the inner
+    join, so a person with very many entries sits on the side that adaptive
+    execution can split; people without entries come from an anti join
+    against the register's distinct ids (combined per task before the shuffle).
+    """
+    p = persons.select("person_id", F.col("date_of_death").alias("_own_date"))
+    matched = (deaths.select("person_id", F.col("date_of_death").alias("_register_date"))
+               .join(p, "person_id", "inner")
+               .select("person_id", F.coalesce("_own_date", "_register_date").alias("date_of_death")))
+    registered = deaths.select("person_id").distinct()
+    alone = p.join(registered, "person_id", "left_anti").select(
+        "person_id", F.col("_own_date").alias("date_of_death"))
+    return matched.unionByName(alone)
 
 
 def child_cohort(persons: DataFrame, deaths: DataFrame, as_of=None,

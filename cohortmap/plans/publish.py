@@ -157,8 +157,7 @@ def report_backfill(src: Sources, dates=None, cfg: PipelineConfig = DEFAULT_CONF
     per_date = resolved.select("district", "subdistrict", "sex", F.explode("cohort_dates").alias("c")) \
         .select(F.col("c.as_of").alias("as_of"), "district", "subdistrict", "sex",
                 F.col("c.age_years").alias("age_years"))
-    detail = report.report_detail_counts(per_date, by=["as_of"])
-    return report.assemble_report(detail, cfg.labels, by=["as_of"], groups=[(d,) for d in dates])
+    return report.report_from_locations(per_date, cfg.labels, by=["as_of"], groups=[(d,) for d in dates])
 
 
 def publish_backfill(reports: DataFrame, target: str) -> DataFrame:
