@@ -52,4 +52,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int, bound_by: DataFrame | None =
     run time if it turns out small).
     """
     probe = df if bound_by is None else bound_by
-    return F.broadcast(df) if row_count_at_most(probe, max_rows) else df
+    return F.broadcast(df) if _checked_small(probe, max_rows) else df
+
+
+# Size checks already made, by the exact input files of a plain file scan.
+# Written files get fresh names, so a changed table never reuses a result.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def _checked_small(df: DataFrame, max_rows: int) -> bool:
+    try:
+        files = tuple(sorted(df.inputFiles()))
+    except Exception:
+        files = ()
+    if not files:
+        return row_count_at_most(df, max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, files, str(df.schema), max_rows,
+           df._jdf.queryExecution().analyzed().toString())
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = row_count_at_most(df, max_rows)
+    return _SIZE_CHECKS[key]

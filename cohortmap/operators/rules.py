@@ -55,16 +55,30 @@ def rule_precedence(rules: Sequence[KeywordRule]) -> list[KeywordRule]:
     return list(reversed(overriding)) + guarded
 
 
+def _sql_text(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _rule_test_sql(rule: KeywordRule) -> str:
+    tests = [f"contains(lower(`{line}`), {_sql_text(n.lower())})" for line in rule.lines for n in rule.needles]
+    return f"coalesce({' OR '.join(tests)}, false)"
+
+
 def classify_by_rules(rules: Sequence[KeywordRule]) -> Column:
-    """struct(rule, district, subdistrict) of the winning rule; all NULL when none matches."""
-    chain = None
-    for r in rule_precedence(rules):
-        value = F.struct(F.lit(r.number).alias("rule"), F.lit(r.district).alias("district"),
-                         F.lit(r.subdistrict).alias("subdistrict"))
-        chain = F.when(rule_matches(r), value) if chain is None else chain.when(rule_matches(r), value)
-    empty = F.struct(F.lit(None).cast("int").alias("rule"), F.lit(None).cast("string").alias("district"),
-                     F.lit(None).cast("string").alias("subdistrict"))
-    return chain.otherwise(empty)
+    """struct(rule, district, subdistrict) of the winning rule; all NULL when none matches.
+
+    The chain is one CASE expression over the address line columns, tested in
+    ``rule_precedence`` order; it is written as a single SQL expression so
+    that building it costs one call, however many rules there are.
+    """
+    whens = " ".join(
+        f"WHEN {_rule_test_sql(r)} THEN named_struct('rule', {int(r.number)}, "
+        f"'district', {_sql_text(r.district)}, 'subdistrict', {_sql_text(r.subdistrict)})"
+        for r in rule_precedence(rules))
+    empty = ("named_struct('rule', CAST(NULL AS INT), 'district', CAST(NULL AS STRING), "
+             "'subdistrict', CAST(NULL AS STRING))")
+    return F.expr(f"CASE {whens} ELSE {empty} END")
 
 
 def route_rows(routes: Sequence[tuple[str, Column]], default: str) -> Column:

@@ -6,10 +6,12 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortmap.config import COHORT_AGES, TOTAL_SEXES
 from cohortmap.functions.codes import recode_sex
 from cohortmap.functions.dates import age_in_years, as_of_date
+from cohortmap.sources.tables import inline_lookup
 
 
 def _as_of(as_of: _dt.date | str | None) -> Column:
@@ -110,8 +112,8 @@ def cohort_exclusion_counts(persons: DataFrame, deaths: DataFrame, as_of=None,
               .otherwise("included"))
     counts = p.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("persons"))
     spark = persons.sparkSession
-    grid = spark.createDataFrame([(r, i) for i, r in enumerate(EXCLUSION_REASONS)],
-                                 "reason string, _order int")
+    grid = inline_lookup(spark, [(r,) for r in EXCLUSION_REASONS],
+                         T.StructType([T.StructField("reason", T.StringType())]))
     return (grid.join(F.broadcast(counts), "reason", "left")
             .select("reason", F.coalesce("persons", F.lit(0)).cast("bigint").alias("persons")))
 

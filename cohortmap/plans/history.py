@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortmap.operators.relational import latest_per_key
+from cohortmap.sources.tables import inline_lookup
 
 ADDRESS_COLUMNS = ("person_id", "address_id", "line1", "line2", "line3", "line4",
                    "postal_code", "added_at")
@@ -63,8 +65,9 @@ def cohort_record_coverage(cohort: DataFrame, addresses: DataFrame, geocodes: Da
                      F.coalesce("_g", F.lit(False)).alias("has_geocode")))
     counts = flags.groupBy("has_address", "has_geocode").agg(F.count(F.lit(1)).alias("people"))
     spark = cohort.sparkSession
-    grid = spark.createDataFrame([(a_, g_) for a_ in (False, True) for g_ in (False, True)],
-                                 "has_address boolean, has_geocode boolean")
+    grid = inline_lookup(spark, [(a_, g_) for a_ in (False, True) for g_ in (False, True)],
+                         T.StructType([T.StructField("has_address", T.BooleanType()),
+                                       T.StructField("has_geocode", T.BooleanType())]))
     return (grid.join(F.broadcast(counts), ["has_address", "has_geocode"], "left")
             .select("has_address", "has_geocode",
                     F.coalesce("people", F.lit(0)).cast("bigint").alias("people")))

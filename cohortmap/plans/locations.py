@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortmap.config import ADDRESS_LINES, BUCKETS, DEFAULT_CONFIG, PLACEHOLDER_MARK, PipelineConfig
 from cohortmap.functions.text import all_null, contains_any, match_key
@@ -20,6 +21,7 @@ from cohortmap.operators.lookup import conform_hierarchy, keyed_lookup
 from cohortmap.operators.relational import bounded_broadcast, latest_per_key, union_distinct
 from cohortmap.operators.rules import classify_by_rules, route_rows
 from cohortmap.plans.areas import best_postal_area, clean_subdistrict
+from cohortmap.sources.tables import inline_lookup
 
 CANDIDATE_COLUMNS = ("person_id", "sex", "age_years", "line1", "line2", "line3", "line4",
                      "postal_code", "suburb_id", "suburb", "district", "subdistrict")
@@ -158,7 +160,8 @@ def person_locations(best: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> D
 def location_bucket_counts(locations: DataFrame) -> DataFrame:
     """People per bucket; all four buckets present."""
     counts = locations.groupBy("bucket").agg(F.count(F.lit(1)).alias("people"))
-    grid = locations.sparkSession.createDataFrame([(b,) for b in BUCKETS], "bucket string")
+    grid = inline_lookup(locations.sparkSession, [(b,) for b in BUCKETS],
+                         T.StructType([T.StructField("bucket", T.StringType())]))
     return (grid.join(F.broadcast(counts), "bucket", "left")
             .select("bucket", F.coalesce("people", F.lit(0)).cast("bigint").alias("people")))
 
@@ -168,7 +171,8 @@ def placement_source_counts(resolved: DataFrame) -> DataFrame:
     mapped = resolved.where(F.col("bucket") == "mapped")
     src = F.when(F.col("placed_by_geocode"), "geocode").otherwise("postal_lookup")
     counts = mapped.groupBy(src.alias("source")).agg(F.count(F.lit(1)).alias("people"))
-    grid = resolved.sparkSession.createDataFrame([("geocode",), ("postal_lookup",)], "source string")
+    grid = inline_lookup(resolved.sparkSession, [("geocode",), ("postal_lookup",)],
+                         T.StructType([T.StructField("source", T.StringType())]))
     return (grid.join(F.broadcast(counts), "source", "left")
             .select("source", F.coalesce("people", F.lit(0)).cast("bigint").alias("people")))
 

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortmap.config import ADDRESS_LINES, KEYWORD_RULES, PLACEHOLDER_MARK, KeywordRule
 from cohortmap.functions.text import contains_ci, count_containing
 from cohortmap.operators.rules import classify_by_rules, rule_matches
+from cohortmap.sources.tables import inline_lookup
 
 
 def placeholder_address_rows(addresses: DataFrame, mark: str = PLACEHOLDER_MARK) -> DataFrame:
@@ -44,8 +46,9 @@ def keyword_rule_overlaps(latest_addresses: DataFrame,
 
 def rule_catalog(spark, rules: Sequence[KeywordRule] = KEYWORD_RULES) -> DataFrame:
     """The rules as a small table: rule, district, subdistrict."""
-    return spark.createDataFrame([(r.number, r.district, r.subdistrict) for r in rules],
-                                 "rule int, district string, subdistrict string")
+    schema = T.StructType([T.StructField("rule", T.IntegerType()), T.StructField("district", T.StringType()),
+                           T.StructField("subdistrict", T.StringType())])
+    return inline_lookup(spark, [(r.number, r.district, r.subdistrict) for r in rules], schema)
 
 
 def rule_hit_counts(resolved: DataFrame, rules: Sequence[KeywordRule] = KEYWORD_RULES) -> DataFrame:

@@ -10,7 +10,6 @@ import os
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmap.config import hierarchy_rows
@@ -25,10 +24,10 @@ def table_path(folder: str, name: str) -> str:
 def scan_table(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table with declared column types, keeping only the declared columns.
 
-    Columns of the file that the schema does not declare are never read.
+    The reader returns exactly the schema's columns, in its order and types;
+    columns of the file that the schema does not declare are never read.
     """
-    df = spark.read.schema(schema).parquet(source)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(source)
 
 
 class Sources:
@@ -80,9 +79,34 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(folder, name), SOURCE_SCHEMAS[name])
 
 
+def _sql_value(value, dtype: T.DataType) -> str:
+    """A Python value as a typed Spark SQL literal."""
+    if value is None:
+        return f"CAST(NULL AS {dtype.simpleString()})"
+    if isinstance(dtype, T.StringType):
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(dtype, T.BooleanType):
+        return "true" if value else "false"
+    if isinstance(dtype, T.DateType):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)):
+        return f"CAST({value!r} AS {dtype.simpleString()})"
+    raise TypeError(f"no literal form for {dtype.simpleString()}")
+
+
 def inline_lookup(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
-    """A lookup table built from literal rows (a local relation, planned as a broadcast)."""
-    return spark.createDataFrame(list(rows), schema)
+    """A small table built from literal rows.
+
+    It is written as one SQL ``VALUES`` list, so Spark plans it as a local
+    relation (no job, broadcast for free) and building it costs one call.
+    """
+    rows = list(rows)
+    if not rows:
+        return spark.createDataFrame([], schema)
+    names = [f"`{f.name}`" for f in schema.fields]
+    values = ", ".join("(" + ", ".join(_sql_value(v, f.dataType) for v, f in zip(row, schema.fields)) + ")"
+                       for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({', '.join(names)})")
 
 
 def area_hierarchy(spark: SparkSession) -> DataFrame:
