@@ -149,7 +149,7 @@ class PipelineConfig:
     labels: Labels = field(default_factory=Labels)
     # Largest lookup (rows) that is broadcast to every executor; beyond it the
     # join falls back to a shuffle.
-    broadcast_rows: int = 1_000_000
+    broadcast_rows: int = 200_000
 
 
 DEFAULT_CONFIG = PipelineConfig()

@@ -28,7 +28,7 @@ def address_rows_per_postal_code(addresses: DataFrame) -> DataFrame:
 
 
 def unknown_postal_codes(addresses: DataFrame, geocodes: DataFrame, postal_areas: DataFrame,
-                         broadcast_rows: int = 1_000_000) -> DataFrame:
+                         broadcast_rows: int = 200_000) -> DataFrame:
     """Codes used in addresses or geocodes that no lookup code equals (trailing blanks ignored)."""
     used = union_all(
         addresses.where(F.col("postal_code").isNotNull())
