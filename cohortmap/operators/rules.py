@@ -91,3 +91,22 @@ def route_rows(routes: Sequence[tuple[str, Column]], default: str) -> Column:
         p = F.coalesce(pred, F.lit(False))
         chain = F.when(p, F.lit(name)) if chain is None else chain.when(p, F.lit(name))
     return chain.otherwise(F.lit(default))
+
+
+def recode_values(c: Column | str, mapping: dict[str, Sequence[str]]) -> Column:
+    """Searched recode: a value text-equal to one listed under a label becomes that label;
+    other values, and NULL, pass through unchanged."""
+    col = F.col(c) if isinstance(c, str) else c
+    chain = None
+    for label, sources in mapping.items():
+        test = text_equal_any(col, sources)
+        chain = F.when(test, F.lit(label)) if chain is None else chain.when(test, F.lit(label))
+    return col if chain is None else chain.otherwise(col)
+
+
+def assign_labels(df: DataFrame, labels: dict[str, str], where: Column | None = None) -> DataFrame:
+    """Set columns to constant labels, on every row or only where ``where`` holds."""
+    if where is None:
+        return df.withColumns({c: F.lit(v) for c, v in labels.items()})
+    cond = F.coalesce(where, F.lit(False))
+    return df.withColumns({c: F.when(cond, F.lit(v)).otherwise(F.col(c)) for c, v in labels.items()})
