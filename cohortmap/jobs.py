@@ -331,3 +331,9 @@ def report_backfill_as_of(spark: SparkSession, folder: str, target: str | None =
 def learned_subdistrict_from_address(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Areas learned from mapped people's addresses, predicted for held-out and unplaced people."""
     return learn.learned_subdistrict_from_address(build_resolved(_sources(spark, folder), as_of))
+
+
+def unplaced_people_by_postal_code(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cohort people outside the province or without an address, per postal code."""
+    src = _sources(spark, folder)
+    return locations.unplaced_people_by_postal_code(build_resolved(src, as_of), src.postal_areas)

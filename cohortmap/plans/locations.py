@@ -208,3 +208,23 @@ def top_outside_line3_values(resolved: DataFrame, k: int = 50) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(F.col("people").desc(), F.col("line3_key").asc()))
         .cast("int").alias("rank"), "line3_key", "people")
+
+
+def unplaced_people_by_postal_code(resolved: DataFrame, postal_areas: DataFrame,
+                                   cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cohort people placed outside the province or without an address, per postal code.
+
+    postal_code is the person's code with trailing blanks removed (NULL is one
+    row); in_lookup tells whether some lookup code, trailing blanks removed,
+    equals it. Codes that place many people outside are the ones the lookup
+    should cover.
+    """
+    unplaced = resolved.where(F.col("bucket").isin("outside", "no_address"))
+    counts = unplaced.groupBy(F.rtrim("postal_code").alias("postal_code")).agg(
+        F.count(F.when(F.col("bucket") == "outside", 1)).alias("outside_people"),
+        F.count(F.when(F.col("bucket") == "no_address", 1)).alias("no_address_people"))
+    known = bounded_broadcast(postal_areas.select(F.rtrim("postal_code").alias("postal_code")).distinct()
+                              .withColumn("in_lookup", F.lit(True)), cfg.broadcast_rows, bound_by=postal_areas)
+    return counts.join(known, "postal_code", "left").select(
+        "postal_code", "outside_people", "no_address_people",
+        F.coalesce("in_lookup", F.lit(False)).alias("in_lookup"))
