@@ -14,7 +14,7 @@ from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
 from cohortmap.plans import cohort, history, locations, report
 from cohortmap.sources.schemas import REPORT, SOURCE_KEYS, SOURCE_SCHEMAS
 from cohortmap.sources.sinks import hadoop_fs, read_published, refresh_table
-from cohortmap.sources.tables import Sources, area_hierarchy, scan_table, table_path
+from cohortmap.sources.tables import Sources, area_hierarchy, inline_lookup, scan_table, table_path
 from cohortmap.sources.workdir import shared_dir
 
 LOCATIONS_SCHEMA = T.StructType([
@@ -119,17 +119,14 @@ def validated_source_load(spark: SparkSession, folder: str, target: str) -> Data
             refresh_table(staged.where(F.col("_quarantined")).select(
                 F.lit(name).alias("table_name"),
                 F.to_json(F.struct(*schema.fieldNames())).alias("row")), quarantine_at)
-            loaded = read_published(spark, loaded_at).agg(F.count(F.lit(1)).alias("rows_loaded"))
-            quarantined = read_published(spark, quarantine_at).agg(
-                F.count(F.lit(1)).alias("rows_quarantined"))
-            row = loaded.crossJoin(quarantined).collect()[0]
-            counts.append((name, row["rows_loaded"] + row["rows_quarantined"], row["rows_loaded"],
-                           row["rows_quarantined"]))
+            n_loaded = read_published(spark, loaded_at).count()
+            n_quarantined = read_published(spark, quarantine_at).count()
+            counts.append((name, n_loaded + n_quarantined, n_loaded, n_quarantined))
     finally:
         fs, path, _ = hadoop_fs(spark, staging_root)
         if fs.exists(path):
             fs.delete(path, True)
-    return spark.createDataFrame(counts, LOAD_COUNTS)
+    return inline_lookup(spark, counts, LOAD_COUNTS)
 
 
 def default_backfill_dates() -> list[_dt.date]:

@@ -47,21 +47,21 @@ def orphan_history_rows(persons: DataFrame, deaths: DataFrame, addresses: DataFr
                         geocodes: DataFrame) -> DataFrame:
     """Per history table: all rows, rows of unknown persons, and distinct unknown persons.
 
-    Each table is first reduced to (person_id, rows), then anti-joined with persons.
+    Each table is first reduced to (person_id, rows), then joined with the
+    known ids and summed in one aggregation.
     """
-    ids = persons.select("person_id").where(F.col("person_id").isNotNull()).distinct()
+    ids = (persons.select("person_id").where(F.col("person_id").isNotNull()).distinct()
+           .withColumn("_known", F.lit(True)))
 
     def profile(name: str, df: DataFrame) -> DataFrame:
         per_person = df.groupBy("person_id").agg(F.count(F.lit(1)).alias("_rows"))
-        orphans = per_person.join(ids, "person_id", "left_anti")
-        total = per_person.agg(F.sum("_rows").alias("total_rows"))
-        orphan = orphans.agg(F.sum("_rows").alias("orphan_rows"),
-                             F.count("person_id").alias("orphan_people"))
-        return total.crossJoin(orphan).select(
-            F.lit(name).alias("table_name"),
-            F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-            F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
-            F.coalesce("orphan_people", F.lit(0)).cast("bigint").alias("orphan_people"))
+        orphan = F.col("_known").isNull()
+        flagged = per_person.join(ids, "person_id", "left")
+        return flagged.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count(F.when(orphan, F.col("person_id"))).cast("bigint").alias("orphan_people"),
+        ).select(F.lit(name).alias("table_name"), "total_rows", "orphan_rows", "orphan_people")
 
     return union_all(profile("deaths", deaths), profile("addresses", addresses),
                      profile("geocodes", geocodes))
