@@ -41,15 +41,15 @@ def publish_report(report_df: DataFrame, cohort_size: DataFrame, target: str,
     The checks read the written copy, so the pipeline runs once; the cohort
     size (a one-row frame with column ``people``) is counted independently of
     the location stages, in the same job as the checks. Returns the published
-    report read back.
+    report read back (the version this call wrote).
     """
     spark = report_df.sparkSession
 
     def validate(written: DataFrame) -> list[str]:
         return failed_checks(report.report_invariant_checks(written, cohort_size, cfg.labels))
 
-    refresh_table(report_df, target, REPORT, validate=validate)
-    return read_published(spark, target, REPORT)
+    folder = refresh_table(report_df, target, REPORT, validate=validate)
+    return spark.read.schema(REPORT).parquet(folder)
 
 
 def publish_child_population_report(src: Sources, target: str, as_of=DEFAULT_AS_OF,
@@ -69,8 +69,8 @@ def stage_person_locations(locs: DataFrame, target: str) -> DataFrame:
 
     Later jobs restart from this table instead of recomputing the pipeline.
     """
-    refresh_table(locs, target, LOCATIONS_SCHEMA)
-    return read_published(locs.sparkSession, target, LOCATIONS_SCHEMA)
+    folder = refresh_table(locs, target, LOCATIONS_SCHEMA)
+    return locs.sparkSession.read.schema(LOCATIONS_SCHEMA).parquet(folder)
 
 
 LOAD_COUNTS = T.StructType([
