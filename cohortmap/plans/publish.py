@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import types as T
 from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
 from cohortmap.plans import cohort, history, locations, report
 from cohortmap.sources.schemas import REPORT, SOURCE_KEYS, SOURCE_SCHEMAS
-from cohortmap.sources.sinks import hadoop_fs, read_published, refresh_table
+from cohortmap.sources.sinks import read_published, refresh_table
 from cohortmap.sources.tables import Sources, area_hierarchy, inline_lookup, scan_table, table_path
 from cohortmap.sources.workdir import shared_dir
 
@@ -97,38 +96,40 @@ def quarantine_flag(name: str, df: DataFrame) -> DataFrame:
 
 
 def validated_source_load(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Read each source with its declared types, publish loaded and quarantined rows, count them.
+    """Read each source with its declared types, publish its loaded and quarantined rows, count them.
 
-    Loaded rows go to ``target``/loaded/<table>, quarantined rows to
-    ``target``/quarantine/<table> with their table name and the row as JSON;
-    each is replaced whole. Each source is flagged once into a staging copy
-    private to this run, which is removed after publishing. The counts are
-    taken from the published tables.
+    Each table is read once and written once, as a new version of
+    ``target``/<table> partitioned by ``status`` ('loaded' or 'quarantined');
+    every row keeps its declared columns and carries its table name. Readers
+    of the loaded rows filter on ``status``, which prunes to that partition.
+    The counts are taken from the written version.
     """
-    staging_root = os.path.join(target, "staging", f"run-{uuid.uuid4().hex}")
     counts = []
-    try:
-        for name, schema in SOURCE_SCHEMAS.items():
-            flagged = quarantine_flag(name, scan_table(spark, table_path(folder, name), schema))
-            staging = os.path.join(staging_root, name)
-            flagged.write.mode("errorifexists").parquet(staging)
-            staged = spark.read.parquet(staging)
-            loaded_at = os.path.join(target, "loaded", name)
-            quarantine_at = os.path.join(target, "quarantine", name)
-            refresh_table(staged.where(~F.col("_quarantined")).drop("_quarantined"), loaded_at, schema)
-            refresh_table(staged.where(F.col("_quarantined")).select(
-                F.lit(name).alias("table_name"),
-                F.to_json(F.struct(*schema.fieldNames())).alias("row")), quarantine_at)
-            n_loaded = read_published(spark, loaded_at).count()
-            n_quarantined = read_published(spark, quarantine_at).count()
-            counts.append((name, n_loaded + n_quarantined, n_loaded, n_quarantined))
-    finally:
-        fs, path, _ = hadoop_fs(spark, staging_root)
-        if fs.exists(path):
-            fs.delete(path, True)
+    for name, schema in SOURCE_SCHEMAS.items():
+        flagged = quarantine_flag(name, scan_table(spark, table_path(folder, name), schema))
+        rows = flagged.select(*schema.fieldNames(), F.lit(name).alias("table_name"),
+                              F.when(F.col("_quarantined"), F.lit("quarantined"))
+                              .otherwise(F.lit("loaded")).alias("status"))
+        written = refresh_table(rows, os.path.join(target, name), partition_by=["status"])
+        by_status = {r["status"]: r["n"] for r in
+                     spark.read.parquet(written).groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        loaded, quarantined = by_status.get("loaded", 0), by_status.get("quarantined", 0)
+        counts.append((name, loaded + quarantined, loaded, quarantined))
     return inline_lookup(spark, counts, LOAD_COUNTS)
 
 
+def loaded_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The loaded rows of table ``name`` from the current validated load at ``target``."""
+    return (read_published(spark, os.path.join(target, name)).where(F.col("status") == "loaded")
+            .select(*SOURCE_SCHEMAS[name].fieldNames()))
+
+
+def quarantined_rows(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The quarantined rows of table ``name``, with their table name."""
+    return read_published(spark, os.path.join(target, name)).where(F.col("status") == "quarantined") \
+        .drop("status")
+
+
 def default_backfill_dates() -> list[_dt.date]:
     """31 December of each year 2015 to 2024."""
     return [_dt.date(y, 12, 31) for y in range(2015, 2025)]

@@ -77,6 +77,7 @@ def test_quarantine_sets_aside_rows_without_a_usable_key(spark, sf0001, tmp_path
     for name in ("deaths", "addresses", "geocodes", "postal_areas"):
         assert out[name].rows_quarantined == 0
         assert out[name].rows_read == src.table(name).count()
-    quarantined = read_published(spark, str(tmp_path / "load" / "quarantine" / "persons"))
-    assert quarantined.count() == 3
-    assert not os.listdir(tmp_path / "load" / "staging")
+    load = str(tmp_path / "load")
+    assert publish.quarantined_rows(spark, load, "persons").count() == 3
+    assert publish.loaded_rows(spark, load, "persons").count() == n
+    assert publish.loaded_rows(spark, load, "persons").columns == PERSONS.fieldNames()
