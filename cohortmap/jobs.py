@@ -323,7 +323,7 @@ def report_backfill_as_of(spark: SparkSession, folder: str, target: str | None =
                           dates=None) -> DataFrame:
     """The report for each report date (default 31 December 2015 to 2024), published per date."""
     target = target or publish.default_target(spark, "child_population_report_by_date")
-    return publish.publish_backfill(publish.report_backfill(_sources(spark, folder), dates), target)
+    return publish.publish_backfill(publish.report_backfill(_sources(spark, folder), dates), target, dates)
 
 
 # ---------------------------------------------------------------- learning jobs

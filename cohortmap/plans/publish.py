@@ -158,9 +158,16 @@ def report_backfill(src: Sources, dates=None, cfg: PipelineConfig = DEFAULT_CONF
     return report.report_from_locations(per_date, cfg.labels, by=["as_of"], groups=[(d,) for d in dates])
 
 
-def publish_backfill(reports: DataFrame, target: str) -> DataFrame:
-    """Write the per-date reports, replacing only the dates being written; returns the table read back."""
+def publish_backfill(reports: DataFrame, target: str, dates=None) -> DataFrame:
+    """Write the per-date reports, replacing only the dates being written.
+
+    Returns the written dates read back (``dates``, default the backfill
+    defaults); other dates already in the table are left as they are.
+    """
     spark = reports.sparkSession
+    days = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d)
+            for d in (dates or default_backfill_dates())]
     (reports.to(BACKFILL_SCHEMA).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(target))
-    return spark.read.schema(BACKFILL_SCHEMA).parquet(target).select(*BACKFILL_SCHEMA.fieldNames())
+    return (spark.read.schema(BACKFILL_SCHEMA).parquet(target).where(F.col("as_of").isin(days))
+            .select(*BACKFILL_SCHEMA.fieldNames()))

@@ -55,8 +55,10 @@ def test_backfill_equals_one_report_per_date(spark, sf0001):
     # Rewriting one date replaces only that date's rows.
     total = got.count()
     again = jobs.report_backfill_as_of(spark, sf0001, target, dates[:1])
-    assert again.select("as_of").distinct().count() == 3
-    assert again.count() == total
+    assert again.select("as_of").distinct().count() == 1
+    table = spark.read.parquet(target)
+    assert table.select("as_of").distinct().count() == 3
+    assert table.count() == total
 
 
 def test_quarantine_sets_aside_rows_without_a_usable_key(spark, sf0001, tmp_path):
