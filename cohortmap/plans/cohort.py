@@ -70,7 +70,8 @@ def child_cohort(persons: DataFrame, deaths: DataFrame, as_of=None,
     age = age_in_years(F.col("date_of_birth"), day)
     # A superset of the age window on the raw birth date; it reaches the
     # Parquet scan as a pushed filter, before the exact age test.
-    born = F.col("date_of_birth").between(F.add_months(day, -12 * (hi + 2)), F.date_sub(day, 0))
+    born = F.col("date_of_birth").between(F.add_months(day, -12 * (hi + 2)),
+                                          F.add_months(day, 12 * max(0, -lo)))
     living = (persons
               .where(F.col("person_id").isNotNull() & born & F.col("date_of_death").isNull())
               .select("person_id", "sex", age.alias("age_years"))
@@ -131,7 +132,8 @@ def cohort_over_dates(persons: DataFrame, deaths: DataFrame, dates, ages: tuple[
     if not dates:
         raise ValueError("at least one report date is needed")
     days = [F.lit(d) for d in dates]
-    born = F.col("date_of_birth").between(F.add_months(F.lit(min(dates)), -12 * (hi + 2)), F.lit(max(dates)))
+    born = F.col("date_of_birth").between(F.add_months(F.lit(min(dates)), -12 * (hi + 2)),
+                                          F.add_months(F.lit(max(dates)), 12 * max(0, -lo)))
     dob = F.col("date_of_birth")
     per_date = F.filter(
         F.array(*[F.struct(d.alias("as_of"), age_in_years(dob, d).alias("age_years")) for d in days]),

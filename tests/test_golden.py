@@ -129,3 +129,11 @@ def test_empty_input_gives_nine_zero_totals(spark):
     rows = jobs.build_report(empty, AS_OF).orderBy("row_id").collect()
     assert [r.row_id for r in rows] == list(range(1, 10))
     assert all(r["count"] == 0 and r["age_years"] == "0 - 18" for r in rows)
+
+
+def test_other_age_ranges_use_the_same_rules(golden):
+    from cohortmap.plans import cohort
+    got = {r.person_id: r.age_years for r in
+           cohort.child_cohort(golden.persons, golden.deaths, AS_OF, ages=(-1, 0)).collect()}
+    # Person 5 is born the day after the report date (age -1); person 6 on it (age 0).
+    assert got == {5: -1, 6: 0}
