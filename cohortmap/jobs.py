@@ -337,3 +337,10 @@ def unplaced_people_by_postal_code(spark: SparkSession, folder: str, as_of=DEFAU
     """Cohort people outside the province or without an address, per postal code."""
     src = _sources(spark, folder)
     return locations.unplaced_people_by_postal_code(build_resolved(src, as_of), src.postal_areas)
+
+
+def geocode_address_disagreement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cohort people whose latest address and latest geocode conform to different districts."""
+    src = _sources(spark, folder)
+    return locations.geocode_address_disagreement(build_cohort(src, as_of), src.addresses, src.geocodes,
+                                                  src.postal_areas, area_hierarchy(spark))

@@ -228,3 +228,30 @@ def unplaced_people_by_postal_code(resolved: DataFrame, postal_areas: DataFrame,
     return counts.join(known, "postal_code", "left").select(
         "postal_code", "outside_people", "no_address_people",
         F.coalesce("in_lookup", F.lit(False)).alias("in_lookup"))
+
+
+def geocode_address_disagreement(cohort: DataFrame, addresses: DataFrame, geocodes: DataFrame,
+                                 postal_areas: DataFrame, hierarchy: DataFrame,
+                                 cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Cohort people whose latest address and latest geocode point to different districts.
+
+    The address's area is the preferred conformed lookup area of its postal
+    code; the geocode's is its own conformed subdistrict. Only people with both
+    areas known are compared. The two records are chosen independently, so this
+    lists the people whose report placement depends on which one is trusted.
+    """
+    from cohortmap.plans.history import latest_active_address, latest_usable_geocode
+
+    best_lookup = bounded_broadcast(best_postal_area(postal_areas, hierarchy, cfg.cleaning),
+                                    cfg.broadcast_rows, bound_by=postal_areas)
+    a = latest_active_address(addresses).select("person_id", "postal_code")
+    g = latest_usable_geocode(geocodes).select("person_id", "subdistrict")
+    both = cohort.select("person_id").join(a, "person_id").join(g, "person_id")
+    geo = conform_hierarchy(both, hierarchy, clean_subdistrict(F.col("subdistrict"), cfg.cleaning),
+                            out_parent="geocode_district", out_child="geocode_subdistrict")
+    paired = keyed_lookup(geo, best_lookup, match_key("postal_code"), F.col("postal_key"),
+                          ["lookup_district", "lookup_subdistrict"])
+    return paired.where(F.col("geocode_district").isNotNull() & F.col("lookup_district").isNotNull()
+                        & (F.col("geocode_district") != F.col("lookup_district"))).select(
+        "person_id", "postal_code", F.col("lookup_district").alias("address_district"),
+        F.col("lookup_subdistrict").alias("address_subdistrict"), "geocode_district", "geocode_subdistrict")
