@@ -90,3 +90,20 @@ def test_union_number_sort_and_bounded_broadcast(spark):
     small = spark.range(5)
     assert "broadcast" in bounded_broadcast(small, 10)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in bounded_broadcast(spark.range(50), 10)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_literal_tables_round_trip_awkward_values(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from cohortmap.sources.tables import inline_lookup
+
+    schema = T.StructType([T.StructField("s", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("b", T.BooleanType()), T.StructField("d", T.DateType())])
+    # Made-up values chosen to need escaping.
+    data = [("O'Brien", 1, True, dt.date(2004, 2, 29)), ("back\\slash \\' end", -5, False, None),
+            (None, None, None, dt.date(1900, 1, 1)), ("", 2**40, True, dt.date(2025, 2, 28))]
+    df = inline_lookup(spark, data, schema)
+    assert df.schema.simpleString() == schema.simpleString()
+    assert [tuple(r) for r in df.collect()] == data
