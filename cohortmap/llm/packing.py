@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortmap.llm.common import rows, saved, worker_value
+from cohortmap.llm.common import Numbers, grown, rows, saved, worker_value
 
 CONTROL = re.compile(r"[\x1c-\x1f]")
 NOT_SPACE = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -35,65 +35,79 @@ PIECE = "piece int, start long, length long, ids_crc32 long"
 STATE = "block long, island int, lengths array<int>, bins array<int>, fitness double"
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word has only letters that are composed already and have one lower-case form."""
+    return word.isalpha() and max(word) <= "\u024f" and "\u0130" not in word
+
+
 class Encoder:
     """Token ids of texts; encodes each word once and remembers up to ``remember`` of them.
 
-    Only for tokenizers that treat the words between white space independently.
+    Only for tokenizers that treat the words between white space
+    independently and mark the last token of a word with ``</w>``.
     """
 
-    def __init__(self, tokenizer: str, remember: int = 600_000):
+    def __init__(self, tokenizer: str, remember: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.remember = remember
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.stems: dict[str, list[int]] = {}
-        self.ids = np.zeros(1 << 20, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)
-
-    def encode_stems(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.stems]
-        self.stems.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-
-    def learn(self, words: list[str]) -> None:
-        """Ids of new words. Plain words are looked up in lower case and apart from a full stop or comma."""
-        split = []
-        for w in words:
-            stem, mark = (w[:-1], w[-1]) if w[-1] in ".," else (w, "")
-            # Up to U+024F letters are composed already and have one lower-case form, save U+0130.
-            plain = stem.isalpha() and max(stem) <= "ɏ" and "İ" not in stem
-            split.append((stem.lower(), mark) if plain else (w, ""))
-        self.encode_stems({s for s, _ in split} | {".", ","})
-        stems, at = self.stems, int(self.ends[len(self.known) - len(words)])
-        found = [stems[s] + stems[m] if m else stems[s] for s, m in split]
-        ends = at + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while len(self.ends) <= len(self.known):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.ids[at:ends[-1]] = [i for ids in found for i in ids]
-        self.ends[len(self.known) - len(words) + 1:len(self.known) + 1] = ends
+        """Start with nothing but the marks that may follow a word: none, a full stop, a comma."""
+        self.words, self.stems = Numbers(), Numbers()
+        self.parts = np.zeros((1 << 16, 2), np.int64)  # stem and mark of each word
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+        self.first, self.sizes = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)  # ids of each stem
+        self.stems.of(["", ".", ","])
+        self.learn_stems()
+
+    def learn_stems(self) -> None:
+        """Ids of new stems. Those of letters alone are encoded many at a time and told apart by their last tokens."""
+        new, self.stems.new = self.stems.new, []
+        number = len(self.stems) - len(new)
+        letters = [is_plain(w) for w in new]
+        plain = [w for w, ok in zip(new, letters) if ok]
+        other = [w for w, ok in zip(new, letters) if not ok]
+        texts = [*(" ".join(plain[at:at + 200]) for at in range(0, len(plain), 200)), *other]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        joined = np.concatenate([np.empty(0, np.uint32), *found[:len(texts) - len(other)]])
+        ends = np.concatenate([np.flatnonzero(self.last[joined]) + 1,
+                               len(joined) + np.cumsum([len(ids) for ids in found[len(texts) - len(other):]], dtype=np.int64)])
+        order = number + np.concatenate([np.flatnonzero(letters), np.flatnonzero(~np.array(letters, bool))])
+        starts = np.concatenate([[0], ends[:-1]])
+        size = sum(map(len, found))
+        self.ids = grown(self.ids, self.used + size)
+        self.ids[self.used:self.used + size] = np.concatenate(found)
+        self.first, self.sizes = grown(self.first, len(self.stems)), grown(self.sizes, len(self.stems))
+        self.first[order], self.sizes[order] = self.used + starts, ends - starts
+        self.used += size
+
+    def learn(self) -> None:
+        """Stem and mark of new words. Plain words are looked up in lower case and apart from a full stop or comma."""
+        new, self.words.new = self.words.new, []
+        stems, marks = [], []
+        for w in new:
+            stem, mark = (w[:-1], 1 if w[-1] == "." else 2) if w[-1] in ".," else (w, 0)
+            plain = is_plain(stem)
+            stems.append(stem.lower() if plain else w)
+            marks.append(mark if plain else 0)
+        self.parts = grown(self.parts, len(self.words))
+        self.parts[len(self.words) - len(new):len(self.words)] = np.stack([self.stems.of(stems), marks], 1)
+        if self.stems.new:
+            self.learn_stems()
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text."""
-        if len(self.known) > self.remember:
+        if len(self.words) > self.remember:
             self.forget()
-        known, new, places = self.known, [], []
-        for text in texts:
-            words = split_words(text or "")
-            place = np.empty(len(words), np.int64)
-            for i, w in enumerate(words):
-                at = known.get(w)
-                if at is None:
-                    at = known[w] = len(known)
-                    new.append(w)
-                place[i] = at
-            places.append(place)
-        if new:
-            self.learn(new)
+        places = [self.words.of(split_words(text or "")) for text in texts]
+        if self.words.new:
+            self.learn()
         for place in places:
-            first, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
+            parts = self.parts[place].ravel()
+            first, sizes = self.first[parts], self.sizes[parts]
             before = np.cumsum(sizes) - sizes
             yield self.ids[np.repeat(first - before, sizes) + np.arange(int(sizes.sum()))]
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmap.llm.common import rows, worker_value
+from cohortmap.llm.common import Numbers, grown, rows, worker_value
 
 WINDOW, STEP = 32, 16
 GRAMS = (3, 4, 5)
@@ -228,7 +228,8 @@ class Scorer:
 
     def forget(self) -> None:
         # Word 0 stands for no word, after the end of a text.
-        self.known: dict[str, int] = {"": 0}
+        self.known = Numbers()
+        self.known[""] = 0
         self.inputs = self.project(np.zeros((1, FEATURES), np.float32))
 
     def project(self, features: np.ndarray) -> np.ndarray:
@@ -238,24 +239,17 @@ class Scorer:
         """Chance that each text is toxic: that of its worst window."""
         if len(self.known) > self.remember:
             self.forget()
-        known, new, numbers, owner = self.known, [], [], []
+        numbers, owner = [], []
         for text in texts:
-            own = (text or "").split()
-            place = np.zeros(len(own) + WINDOW, np.int32)
-            for i, w in enumerate(own):
-                at = known.get(w)
-                if at is None:
-                    at = known[w] = len(known)
-                    new.append(w)
-                place[i] = at
-            starts = window_places(len(own))
+            place = np.concatenate([self.known.of((text or "").split()), np.zeros(WINDOW, np.int64)])
+            starts = window_places(len(place) - WINDOW)
             numbers.append(np.lib.stride_tricks.sliding_window_view(place, WINDOW)[starts])
             owner.append(len(starts))
-        if new:
-            features = self.project(describe(self.model.odds, [clean(w) for w in new]))
-            while len(self.inputs) < len(known):
-                self.inputs = np.concatenate([self.inputs, np.zeros_like(self.inputs)])
-            self.inputs[len(known) - len(new):len(known)] = features
+        if new := self.known.new:
+            self.inputs = grown(self.inputs, len(self.known))
+            self.inputs[len(self.known) - len(new):len(self.known)] = self.project(
+                describe(self.model.odds, [clean(w) for w in new]))
+            self.known.new = []
         every = np.concatenate(numbers).T
         found = np.concatenate([self.logits(every[:, at:at + 4096]) for at in range(0, every.shape[1], 4096)])
         return sigmoid(np.maximum.reduceat(found, np.cumsum([0, *owner[:-1]])).astype(np.float64))
