@@ -251,11 +251,16 @@ def child_population_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
     return build_report(_sources(spark, folder), as_of)
 
 
-def report_invariant_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The report's laws, each with whether it holds."""
+def report_invariant_checks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                            target: str | None = None) -> DataFrame:
+    """Write the report, check the written copy, and publish it at ``target`` only if every law holds.
+
+    Returns each law with whether it holds.
+    """
     src = _sources(spark, folder)
     size = build_cohort(src, as_of).agg(F.count(F.lit(1)).alias("people"))
-    return report.report_invariant_checks(build_report(src, as_of), size)
+    target = target or publish.default_target(spark, "child_population_report")
+    return publish.guard_report(build_report(src, as_of), size, target)
 
 
 # ---------------------------------------------------------------- quality jobs

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -56,7 +57,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int, bound_by: DataFrame | None =
 
 
 # Size checks already made, by the exact input files of a plain file scan.
-# Written files get fresh names, so a changed table never reuses a result.
+# Written files get fresh names, so a changed table never reuses a result; column
+# numbers, which differ with each read, are left out of the plan's text.
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
 
@@ -68,7 +70,7 @@ def _checked_small(df: DataFrame, max_rows: int) -> bool:
     if not files:
         return row_count_at_most(df, max_rows)
     key = (df.sparkSession.sparkContext.applicationId, files, str(df.schema), max_rows,
-           df._jdf.queryExecution().analyzed().toString())
+           re.sub(r"#\d+L?", "", df._jdf.queryExecution().analyzed().toString()))
     if key not in _SIZE_CHECKS:
         _SIZE_CHECKS[key] = row_count_at_most(df, max_rows)
     return _SIZE_CHECKS[key]

@@ -119,6 +119,11 @@ def cohort_exclusion_counts(persons: DataFrame, deaths: DataFrame, as_of=None,
             .select("reason", F.coalesce("persons", F.lit(0)).cast("bigint").alias("persons")))
 
 
+def distinct_dates(dates) -> list[_dt.date]:
+    """``dates`` (dates or ISO texts) without repeats, in their order."""
+    return list(dict.fromkeys(d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d) for d in dates))
+
+
 def cohort_over_dates(persons: DataFrame, deaths: DataFrame, dates, ages: tuple[int, int] = COHORT_AGES) -> DataFrame:
     """Living people with, per person, the report dates on which they are in the age range.
 
@@ -128,7 +133,7 @@ def cohort_over_dates(persons: DataFrame, deaths: DataFrame, dates, ages: tuple[
     dates are a literal array, so no join or shuffle multiplies the persons.
     """
     lo, hi = ages
-    dates = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d) for d in dates]
+    dates = distinct_dates(dates)
     if not dates:
         raise ValueError("at least one report date is needed")
     days = [F.lit(d) for d in dates]

@@ -10,7 +10,7 @@ whose size is fixed by the hierarchy and ``num_features``, not by the data.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
@@ -27,10 +27,13 @@ def _token(prefix: str, value: Column) -> Column:
 
 
 def address_tokens() -> Column:
-    """Whole-value features of an address: postal code, suburb, health-area code and town."""
+    """Whole-value features of an address: postal code, street, unit or complex, suburb, health-area code and town."""
     line3 = F.lower(F.col("line3"))
+    # The street without its house number, which few people share.
+    street = F.trim(F.regexp_replace(F.lower("line1"), r"\d+\w?\b", ""))
     return F.filter(F.array(
         _token("pc:", F.rtrim("postal_code")),
+        _token("l1:", street), _token("l2:", F.lower(F.trim("line2"))),
         _token("l3:", F.trim(F.regexp_replace(line3, r"\([^)]*\)", ""))),
         _token("code:", F.regexp_extract(line3, r"\((\w+)\)", 1)),
         _token("l4:", F.lower(F.trim("line4"))),
@@ -64,7 +67,8 @@ def learned_subdistrict_from_address(resolved: DataFrame, held_out: Column | Non
     labels = model.stages[1].labels
     to_label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
     targets = rows.where(F.col("held_out") | F.col("bucket").isin("rule", "outside"))
-    predicted = model.transform(targets).select("person_id", "held_out", to_label.alias("_area"))
+    # People to predict have no label, so only the features and the classifier apply.
+    predicted = PipelineModel([model.stages[0], model.stages[2]]).transform(targets).select("person_id", "held_out", to_label.alias("_area"))
     parts = F.split(F.col("_area"), r"\|")
     return predicted.select("person_id", "held_out", parts.getItem(0).alias("district"),
                             parts.getItem(1).alias("subdistrict"))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
 from cohortmap.plans import cohort, history, locations, report
 from cohortmap.sources.schemas import REPORT, SOURCE_KEYS, SOURCE_SCHEMAS
-from cohortmap.sources.sinks import read_published, refresh_table
+from cohortmap.sources.sinks import TableCheckFailed, read_published, refresh_table
 from cohortmap.sources.tables import Sources, area_hierarchy, inline_lookup, scan_table, table_path
 from cohortmap.sources.workdir import shared_dir
 
@@ -22,6 +22,8 @@ LOCATIONS_SCHEMA = T.StructType([
     T.StructField("subdistrict", T.StringType()), T.StructField("bucket", T.StringType()),
 ])
 
+CHECKS = T.StructType([T.StructField("check", T.StringType()), T.StructField("passed", T.BooleanType())])
+
 
 def default_target(spark: SparkSession, name: str) -> str:
     """Where table ``name`` is published when the caller names no place."""
@@ -51,6 +53,26 @@ def publish_report(report_df: DataFrame, cohort_size: DataFrame, target: str,
     return spark.read.schema(REPORT).parquet(folder)
 
 
+def guard_report(report_df: DataFrame, cohort_size: DataFrame, target: str,
+                 cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the report as a candidate version and check that copy; returns the five checks.
+
+    The candidate replaces the report at ``target`` only if every check holds.
+    """
+    found: list[tuple] = []
+
+    def validate(written: DataFrame) -> list[str]:
+        checks = report.report_invariant_checks(written, cohort_size, cfg.labels)
+        found.extend((r["check"], r["passed"]) for r in checks.collect())
+        return [name for name, passed in found if not passed]
+
+    try:
+        refresh_table(report_df, target, REPORT, validate=validate)
+    except TableCheckFailed:
+        pass  # the checks returned say so
+    return inline_lookup(report_df.sparkSession, found, CHECKS)
+
+
 def publish_child_population_report(src: Sources, target: str, as_of=DEFAULT_AS_OF,
                                     cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Compute, check and publish the population report at ``target``; returns it read back."""
@@ -146,8 +168,7 @@ def report_backfill(src: Sources, dates=None, cfg: PipelineConfig = DEFAULT_CONF
     just before the per-date counts.
     """
     spark = src.persons.sparkSession
-    dates = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d)
-             for d in (dates or default_backfill_dates())]
+    dates = cohort.distinct_dates(dates or default_backfill_dates())
     people = cohort.cohort_over_dates(src.persons, src.deaths, dates, cfg.ages)
     records = history.cohort_latest_records(people, src.addresses, src.geocodes)
     best = locations.best_location_per_person(records, src.postal_areas, area_hierarchy(spark), cfg)
@@ -165,8 +186,7 @@ def publish_backfill(reports: DataFrame, target: str, dates=None) -> DataFrame:
     defaults); other dates already in the table are left as they are.
     """
     spark = reports.sparkSession
-    days = [d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d)
-            for d in (dates or default_backfill_dates())]
+    days = cohort.distinct_dates(dates or default_backfill_dates())
     (reports.to(BACKFILL_SCHEMA).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(target))
     return (spark.read.schema(BACKFILL_SCHEMA).parquet(target).where(F.col("as_of").isin(days))
