@@ -123,7 +123,7 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html"
                .where("outside + inside >= 5").collect())
     odds = {(r["kind"], r["name"]): math.log((r["inside"] + 1) / (r["outside"] + 1)) for r in counted}
     return Weights({n: max(-0.02, min(1.0, v)) for (k, n), v in odds.items() if k == "section"},
-                   {n: max(-2.0, min(-0.01, v - 2.0)) for (k, n), v in odds.items() if k == "tag"})
+                   {n: max(-0.1, min(-0.01, (v - 2.0) / 20)) for (k, n), v in odds.items() if k == "tag"})
 
 
 def main_text(page: str | None, weights: Weights) -> str:
