@@ -37,6 +37,11 @@ class Numbers(dict):
         self.new.append(word)
         return number
 
+    def keep_first(self, size: int) -> None:
+        """Forget the words numbered ``size`` or higher. Frequent words come early and so stay known."""
+        while len(self) > size:
+            self.popitem()
+
     def of(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 

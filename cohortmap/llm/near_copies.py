@@ -30,7 +30,7 @@ LINKS = "id long, root long, links long"
 class WordHashes(dict):
     """64-bit hash of each word, remembered for up to ``limit`` words."""
 
-    limit = 1_000_000
+    limit = 200_000
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.limit:

@@ -47,15 +47,12 @@ class Encoder:
     independently and mark the last token of a word with ``</w>``.
     """
 
-    def __init__(self, tokenizer: str, remember: int = 1_000_000):
+    def __init__(self, tokenizer: str, remember: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.remember = remember
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with nothing but the marks that may follow a word: none, a full stop, a comma."""
+        # Known from the start are only the marks that may follow a word: none, a full stop, a comma.
         self.words, self.stems = Numbers(), Numbers()
         self.parts = np.zeros((1 << 16, 2), np.int64)  # stem and mark of each word
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
@@ -63,6 +60,12 @@ class Encoder:
         self.stems.of(["", ".", ","])
         self.learn_stems()
 
+    def forget(self) -> None:
+        """Keep the first two thirds of the words, with the stems they need."""
+        self.words.keep_first(self.remember * 2 // 3)
+        self.stems.keep_first(max(3, int(self.parts[:len(self.words), 0].max(initial=0)) + 1))
+        self.used = int((self.first + self.sizes)[:len(self.stems)].max())
+
     def learn_stems(self) -> None:
         """Ids of new stems. Those of letters alone are encoded many at a time and told apart by their last tokens."""
         new, self.stems.new = self.stems.new, []

@@ -221,12 +221,9 @@ def fit(texts: list[str | None], labels: list[int]) -> Model:
 class Scorer:
     """Scores texts; keeps the network's inputs for up to ``remember`` words."""
 
-    def __init__(self, model: Model, remember: int = 400_000):
+    def __init__(self, model: Model, remember: int = 150_000):
         self.model, self.remember = model, remember
         self.network = Network(*(a.astype(np.float32) for a in model.network))
-        self.forget()
-
-    def forget(self) -> None:
         # Word 0 stands for no word, after the end of a text.
         self.known = Numbers()
         self.known[""] = 0
@@ -238,7 +235,7 @@ class Scorer:
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Chance that each text is toxic: that of its worst window."""
         if len(self.known) > self.remember:
-            self.forget()
+            self.known.keep_first(self.remember * 2 // 3)
         numbers, owner = [], []
         for text in texts:
             place = np.concatenate([self.known.of((text or "").split()), np.zeros(WINDOW, np.int64)])
