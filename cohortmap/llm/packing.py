@@ -47,7 +47,7 @@ class Encoder:
     independently and mark the last token of a word with ``</w>``.
     """
 
-    def __init__(self, tokenizer: str, remember: int = 600_000):
+    def __init__(self, tokenizer: str, remember: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
