@@ -9,11 +9,15 @@ whole chain at once, so only the columns and rows a job needs are read.
 
 from __future__ import annotations
 
+import datetime as _dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
-from cohortmap.plans import areas, cohort, history, learn, locations, publish, quality, report, rules
+from cohortmap.plans import areas, cohort, history, learn, locations, movement, publish, quality, report, rules
+from cohortmap.sources.sinks import published_versions
 from cohortmap.sources.tables import Sources, area_hierarchy, load_sources
 
 
@@ -349,3 +353,72 @@ def geocode_address_disagreement(spark: SparkSession, folder: str, as_of=DEFAULT
     src = _sources(spark, folder)
     return locations.geocode_address_disagreement(build_cohort(src, as_of), src.addresses, src.geocodes,
                                                   src.postal_areas, area_hierarchy(spark))
+
+
+# ---------------------------------------------------------------- change over time
+
+def report_change_between_versions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                                   previous_as_of=_dt.date(2025, 1, 31), target: str | None = None) -> DataFrame:
+    """Rows of the published report that change from one report date to the next.
+
+    Publishes the report of ``previous_as_of`` from what was known that day, then
+    that of ``as_of``, and compares the two latest versions of the table.
+    """
+    target = target or publish.default_target(spark, "child_population_report")
+    src = _sources(spark, folder)
+    publish.publish_child_population_report(movement.known_by(src, previous_as_of), target, previous_as_of)
+    publish.publish_child_population_report(src, target, as_of)
+    before, after = (spark.read.schema(publish.REPORT).parquet(os.path.join(target, version))
+                     for version in published_versions(spark, target)[-2:])
+    return movement.report_changes(before, after)
+
+
+def cohort_ageing_forecast(spark: SparkSession, folder: str, dates=None) -> DataFrame:
+    """People who join or leave the child cohort between report dates, by reason."""
+    src = _sources(spark, folder)
+    return movement.cohort_ageing_forecast(src.persons, src.deaths, dates)
+
+
+def build_mortality(src: Sources, years=range(2015, 2025), cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Child deaths per 1,000 children, year and area. People too old or young to count in any year aren't placed."""
+    births = F.col("date_of_birth").between(F.lit(_dt.date(min(years) - cfg.ages[1] - 2, 1, 1)), F.lit(_dt.date(max(years), 12, 31)))
+    people = movement.death_dates(
+        src.persons.where(births).select("person_id", "date_of_birth", "date_of_death").distinct(), src.deaths)
+    records = history.cohort_latest_records(people, src.addresses, src.geocodes)
+    best = locations.best_location_per_person(records, src.postal_areas, area_hierarchy(people.sparkSession), cfg)
+    return movement.child_mortality_rates(locations.resolve_buckets(best, cfg), list(years), cfg.ages)
+
+
+def child_mortality_rates(spark: SparkSession, folder: str, years=range(2015, 2025)) -> DataFrame:
+    """Yearly deaths per 1,000 children in each subdistrict."""
+    return build_mortality(_sources(spark, folder), years)
+
+
+def person_area_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's stays per subdistrict, from all their geocodes."""
+    return movement.person_area_history(movement.area_stays(_sources(spark, folder).geocodes, area_hierarchy(spark)))
+
+
+def child_migration_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of children between subdistricts per year."""
+    src = _sources(spark, folder)
+    return movement.child_migration_flows(movement.area_stays(src.geocodes, area_hierarchy(spark)), src.persons)
+
+
+def misplaced_outside_people(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Children counted outside the province whose address names a suburb inside it."""
+    src = _sources(spark, folder)
+    return movement.misplaced_outside_people(locations.outside_province_people(build_resolved(src, as_of)),
+                                             movement.known_suburbs(src.geocodes, area_hierarchy(spark)))
+
+
+def regeocoding_worklist(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Children whose latest address still needs geocoding."""
+    src = _sources(spark, folder)
+    return movement.regeocoding_worklist(build_cohort(src, as_of), src.addresses, src.geocodes)
+
+
+def death_record_conflicts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """People whose death dates contradict each other."""
+    src = _sources(spark, folder)
+    return movement.death_record_conflicts(src.persons, src.deaths, as_of)
