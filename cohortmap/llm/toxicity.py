@@ -1,11 +1,11 @@
 """Toxicity of texts by a small recurrent network over overlapping windows.
 
-Each word is described by its characters and by itself: how much more often
-its character n-grams and the whole word occur in texts labelled toxic. A
+Each word is described by its characters and by itself: how strongly its
+character n-grams and the whole word go with texts labelled toxic. A
 bidirectional gated recurrent network reads windows of words, attention pools
-its states, and a text scores as its worst window. The network is trained in
+its states, and a text scores by its worst window. The network is trained in
 numpy on a bounded sample of labelled texts and scores every window of
-every text.
+every text. Scores are calibrated to the share of toxic texts among the labels.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortmap.llm.common import Numbers, grown, rows, worker_value
 
 WINDOW, STEP = 32, 16
-GRAMS = (3, 4, 5)
+GRAMS = (3, 5, 7)
 BUCKETS = 1 << 18
 FEATURES = len(GRAMS) + 2
 HIDDEN = 8
@@ -65,10 +65,12 @@ class Network(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Tables of log-odds by n-gram size (the whole word last), and the network."""
+    """Tables of weights by n-gram size (the whole word last), the network, and the calibration of its logits."""
 
-    odds: np.ndarray
+    weights: np.ndarray
     network: Network
+    slope: float = 1.0
+    offset: float = 0.0
 
 
 def new_network(seed: int = 3) -> Network:
@@ -163,30 +165,50 @@ def train(features: np.ndarray, labels: np.ndarray, steps: int = 300, batch: int
     return network
 
 
-def describe(odds: np.ndarray, words: list[str]) -> np.ndarray:
+def describe(weights: np.ndarray, words: list[str]) -> np.ndarray:
     """Features of each word: its strongest n-gram of each size, the mean of the middle size, and the word itself."""
     found = []
     for row, n in enumerate(GRAMS):
         grams, starts = gram_buckets(words, n)
-        values = odds[row][grams]
+        values = weights[row][grams]
         found.append(np.maximum.reduceat(values, starts))
         if row == 1:
             found.append(np.add.reduceat(values, starts) / np.diff(np.append(starts, len(values))))
-    found.append(odds[-1][word_buckets(words)])
+    found.append(weights[-1][word_buckets(words)])
     return np.stack(found, 1).astype(np.float32) / 3
 
 
-def log_odds(texts: list[list[str]], labels: np.ndarray) -> np.ndarray:
-    """For each table and bucket, how much likelier a toxic text holds it than another text does."""
+def label_weights(texts: list[list[str]], labels: np.ndarray) -> np.ndarray:
+    """For each table and bucket, the correlation between a text holding it and being toxic, as if both labels were as common.
+
+    Unlike a ratio of frequencies, it stays small for what only a few texts hold.
+    """
     seen = np.zeros((2, len(GRAMS) + 1, BUCKETS))
     for words, label in zip(texts, labels):
         own = sorted(set(words))
         if own:
             for row, buckets in enumerate([*(gram_buckets(own, n)[0] for n in GRAMS), word_buckets(own)]):
                 seen[int(label), row, np.unique(buckets)] += 1
-    total = np.array([(labels == 0).sum(), (labels == 1).sum()]) + 4
-    # Three texts of doubt keep rare n-grams near 0.
-    return (np.log((seen[1] + 3) / total[1]) - np.log((seen[0] + 3 * total[0] / total[1]) / total[0])).astype(np.float32)
+    total = np.maximum([(labels == 0).sum(), (labels == 1).sum()], 1)
+    clean_share, toxic_share = seen[0] / total[0], seen[1] / total[1]
+    both = clean_share + toxic_share + 1 / total.min()
+    return (10 * (toxic_share - clean_share) / np.sqrt(both * np.maximum(2 - both, 0.1))).astype(np.float32)
+
+
+def calibrate(logits: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and offset that turn ``logits`` into log-odds where ``share`` of all texts are toxic."""
+    if len(set(labels.tolist())) < 2:
+        return 1.0, 0.0
+    weight = np.where(labels == 1, share / (labels == 1).sum(), (1 - share) / (labels == 0).sum())
+    inputs = np.stack([logits, np.ones(len(logits))], 1)
+    found = np.array([1.0, 0.0])
+    for _ in range(50):
+        chance = sigmoid(inputs @ found)
+        # A weak pull towards slope 1 keeps labels that separate fully from giving endless slopes.
+        slope = inputs.T @ (weight * (chance - labels)) + 1e-3 * (found - [1.0, 0.0])
+        curve = (inputs * (weight * chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+        found = found - np.clip(np.linalg.solve(curve, slope), -1, 1)
+    return float(max(found[0], 0.05)), float(found[1])
 
 
 def window_places(size: int) -> np.ndarray:
@@ -194,28 +216,35 @@ def window_places(size: int) -> np.ndarray:
     return np.arange(0, max(size - WINDOW + STEP, 1), STEP)
 
 
-def fit(texts: list[str | None], labels: list[int]) -> Model:
-    """A model from labelled texts.
+def fit(texts: list[str | None], labels: list[int], share: float = 0.5) -> Model:
+    """A model from labelled texts; ``share`` of all texts are toxic.
 
     The network learns from windows of each half of the texts, described by
-    log-odds of the other half, so that it sees words as in new texts.
+    weights of the other half, so that it sees words as in new texts.
     """
     words, marks = [[clean(w) for w in (t or "").split()] for t in texts], np.array(labels)
-    windows, targets = [], []
+    windows, targets, every, sizes, owners = [], [], [], [], []
     for half in (0, 1):
-        odds = log_odds(words[half::2], marks[half::2])
+        weights = label_weights(words[half::2], marks[half::2])
         for own, label in zip(words[1 - half::2], marks[1 - half::2]):
             features = np.zeros((len(own) + WINDOW, FEATURES), np.float32)
             if own:
-                features[:len(own)] = describe(odds, own)
+                features[:len(own)] = describe(weights, own)
             places = window_places(len(own))
             # Toxic texts teach by their most suspect window, others also by one from the middle.
             worst = max(places, key=lambda p: features[p:p + WINDOW].sum(1).max())
             for place in {worst} if label else {worst, places[len(places) // 2]}:
                 windows.append(features[place:place + WINDOW])
                 targets.append(int(label))
-    network = train(np.stack(windows, 1).astype(np.float64), np.array(targets)) if windows else new_network()
-    return Model(log_odds(words, marks), network)
+            every += [features[p:p + WINDOW] for p in places]
+            sizes.append(len(places))
+            owners.append(int(label))
+    if not windows:
+        return Model(label_weights(words, marks), new_network())
+    network = train(np.stack(windows, 1).astype(np.float64), np.array(targets))
+    found = np.concatenate([logits(network, np.stack(every[at:at + 4096], 1)) for at in range(0, len(every), 4096)])
+    worst = np.maximum.reduceat(found, np.cumsum([0, *sizes[:-1]]))
+    return Model(label_weights(words, marks), network, *calibrate(worst, np.array(owners), share))
 
 
 class Scorer:
@@ -245,11 +274,12 @@ class Scorer:
         if new := self.known.new:
             self.inputs = grown(self.inputs, len(self.known))
             self.inputs[len(self.known) - len(new):len(self.known)] = self.project(
-                describe(self.model.odds, [clean(w) for w in new]))
+                describe(self.model.weights, [clean(w) for w in new]))
             self.known.new = []
         every = np.concatenate(numbers).T
         found = np.concatenate([self.logits(every[:, at:at + 4096]) for at in range(0, every.shape[1], 4096)])
-        return sigmoid(np.maximum.reduceat(found, np.cumsum([0, *owner[:-1]])).astype(np.float64))
+        worst = np.maximum.reduceat(found, np.cumsum([0, *owner[:-1]])).astype(np.float64)
+        return sigmoid(self.model.slope * worst + self.model.offset)
 
     def batch_scores(self, batch: pa.RecordBatch, text: str | int) -> np.ndarray:
         """Scores of the texts in one column of an Arrow batch."""
@@ -267,14 +297,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
                    sample: int = 2500, longest: int = 200_000) -> Model:
     """A model from at most ``sample`` toxic and as many other labelled texts, taken by a hash of their id.
 
-    Texts over ``longest`` characters don't teach. Labels NULL or without a text are ignored.
+    Scores are calibrated to the share of toxic ones among all labels. Texts over ``longest`` characters don't
+    teach. Labels NULL or without a text are ignored.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic"))
+    share = known.where("toxic IN (0, 1)").agg(F.avg("toxic")).first()[0]
     some = lambda value: known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(F.length("text") <= longest)
              .join(F.broadcast(some(0).unionByName(some(1))), "doc_id"))
     found = sorted({r["text"]: (r["doc_id"], r["toxic"]) for r in texts.collect()}.items(), key=lambda x: (x[1][1], x[1][0]))
-    return fit([t for t, _ in found], [toxic for _, (_, toxic) in found])
+    return fit([t for t, _ in found], [toxic for _, (_, toxic) in found], 0.5 if share is None else share)
 
 
 def score_toxicity(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -170,6 +170,22 @@ def test_gradients_equal_differences():
         assert math.isclose((other - loss) / 1e-5, slope[at], rel_tol=1e-3, abs_tol=1e-6)
 
 
+def test_words_of_few_texts_weigh_little():
+    texts = [["blorgface", f"once{i}"] if i % 10 == 0 else ["fine", f"once{i}"] for i in range(400)]
+    weights = toxicity.label_weights(texts, np.array([int(i % 10 == 0) for i in range(400)]))
+    common, rare, fine = weights[-1][toxicity.word_buckets(["blorgface", "once10", "fine"])]
+    assert common > 3 * rare > 0 > fine
+
+
+def test_calibration_follows_the_share_of_toxic_texts():
+    dice = np.random.default_rng(8)
+    labels = np.repeat([0, 1], 2000)
+    logits = dice.normal(np.where(labels == 1, 1.0, -1.0), 1.0)  # log-odds of the label: 2 * logits when both are as common
+    slope, offset = toxicity.calibrate(logits, labels, 0.1)
+    assert math.isclose(slope, 2.0, rel_tol=0.15) and math.isclose(offset, math.log(0.1 / 0.9), rel_tol=0.15)
+    assert toxicity.calibrate(logits[:5], labels[:5], 0.1) == (1.0, 0.0)
+
+
 def test_toxicity_of_held_out_texts(spark):
     insults = ["blorgface", "snarkwit", "dumblefug"]  # invented insults
 
