@@ -33,12 +33,18 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*[\"']?([^\"'>]+)", re.I)
 SECTIONS = frozenset("html head title body main article section div nav header footer aside form dialog".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+# Elements that count as sections only where their class, id or role says that they aren't content.
+GROUPS = frozenset("ul ol dl table p button".split())
 # Elements, and words in class, id or role, that mark what isn't part of an article.
-ASIDE_TAGS = frozenset("head nav footer aside form dialog".split())
+ASIDE_TAGS = frozenset("head nav footer aside form dialog button".split())
 ASIDE_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|form|header|menu|modal|nav"
-    r"\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar"
+    r"(?:^|[-_\s])(?<!has-)(?<!no-)(?<!with-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary"
+    r"|contentinfo|cookies?|disqus|footer|form|(?<!article-)(?<!entry-)(?<!post-)header|menu|modal|nav\w*|newsletter"
+    r"|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar"
     r"|widget)(?:$|[-_\s])", re.I)
+# Their class describes the whole page, not what stands in them.
+WHOLE = frozenset("html body main article".split())
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 class Part(NamedTuple):
@@ -69,15 +75,19 @@ def parts(page: str) -> Iterator[Part]:
         if not tag:
             continue
         closing = bool(m[2] or m[5])
-        if tag in SECTIONS:
+        if open_sections and open_sections[-1][0] == "p" and tag != "br" and tag not in INLINE:
+            open_sections.pop()  # any other block ends a paragraph
+            names = tuple(name for _, name in open_sections if name)
+        if tag in SECTIONS or tag in GROUPS:
             if closing:
                 last = next((i for i in range(len(open_sections) - 1, -1, -1) if open_sections[i][0] == tag), None)
                 if last is not None:
                     del open_sections[last:]
             else:
-                marks = " ".join(v.strip() for _, v in ATTRIBUTE.findall(m[4] or m[7] or ""))
-                open_sections.append((tag, f"{tag} {marks}".strip()))
-            names = tuple(name for _, name in open_sections)
+                marks = " ".join(CAMEL.sub("-", v.strip()) for _, v in ATTRIBUTE.findall(m[4] or m[7] or ""))
+                named = tag in SECTIONS or tag in ASIDE_TAGS or ASIDE_NAMES.search(marks)
+                open_sections.append((tag, f"{tag} {marks}".strip() if named else ""))
+            names = tuple(name for _, name in open_sections if name)
         yield Part(tag, "", names)
     if at < len(page):
         yield Part(None, page[at:], names)
@@ -87,7 +97,7 @@ def is_aside(sections: tuple[str, ...]) -> bool:
     """Whether a section around a text is known not to be content; an article's own header is."""
     for i, name in enumerate(sections):
         tag, _, marks = name.partition(" ")
-        if tag in ASIDE_TAGS or ASIDE_NAMES.search(marks):
+        if tag in ASIDE_TAGS or tag not in WHOLE and ASIDE_NAMES.search(marks):
             return True
         if tag == "header" and not any(s.startswith("article") for s in sections[:i]):
             return True

@@ -54,6 +54,17 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body class="has-sidebar"><div class="page no-header"><p>One two three.</p></div></body>', "One two three."),
+    ('<ul class="menu"><li>Home<ul><li>Sub</li></ul><li>About</ul><p>One two.</p><ul><li>a<li>b</ul>', "One two.\na\nb"),
+    ('<p>One two three four five.<p class="notice">We use <b>cookies</b><br>here<p>Six seven.', "One two three four five.\nSix seven."),
+    ('<div class="siteHeader">Name</div><div class="post-header"><h1>Head</h1></div><p>One two.</p><button>Share</button>', "Head\nOne two."),
+    ('<div role="main"><p>One two.</p></div><div role="complementary">Side</div><ol class="commentlist"><li>Nice</ol>', "One two."),
+])
+def test_class_and_role_mark_what_is_left_out(page, text):
+    assert main_text.main_text(page, main_text.Weights({}, {})) == text
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark):
     pieces = token_count.read_pieces()
     low = min(score for _, score in pieces)
