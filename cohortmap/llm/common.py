@@ -18,10 +18,13 @@ _kept: dict[str, object] = {}
 def worker_value(key: str, make: Callable[[], T]) -> T:
     """The value ``make`` gives, built once per Python worker and kept for its later tasks of the same ``key``.
 
-    Holds word caches and automata; only the last key is kept, and a new worker builds its own.
+    Holds word caches and automata; only the last key is kept, and a new worker builds its own. What earlier
+    tasks freed goes back to the system first, because a worker lives through many jobs.
     """
     if key not in _kept:
         _kept.clear()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         _kept[key] = make()
     return _kept[key]
 
