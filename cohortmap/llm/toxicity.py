@@ -335,6 +335,9 @@ def drop_toxic(docs: DataFrame, model: Model, text: str = "text", threshold: flo
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = worker_value(run, lambda: Scorer(shared.value))
         for batch in batches:
-            yield batch.filter(pa.array(scorer.batch_scores(batch, place) < threshold, pa.bool_()))
+            # Small parts keep few whole texts in memory at once on the way back.
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                yield part.filter(pa.array(scorer.batch_scores(part, place) < threshold, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
