@@ -104,11 +104,27 @@ def is_aside(sections: tuple[str, ...]) -> bool:
     return False
 
 
+def article_at(sections: tuple[str, ...]) -> int | None:
+    """Place of the outermost article among ``sections``."""
+    return next((i for i, s in enumerate(sections) if s.partition(" ")[0] == "article"), None)
+
+
+def word_score(sections: tuple[str, ...], weights: Weights) -> float:
+    """Score of a word: what stands in an article is content, elsewhere the innermost section with a weight decides."""
+    if is_aside(sections):
+        return -0.02
+    if article_at(sections) is not None:
+        return 1.0
+    return next((weights.sections[s] for s in reversed(sections) if s in weights.sections), 1.0)
+
+
 def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html", sample: int = 2000) -> Weights:
     """Weights from pages that mark their article, at most ``sample`` of them, taken by a hash of their number.
 
     For each section and tag: the log of how often it holds content against
-    how often it doesn't. Sections seen on fewer than 5 occasions are left out.
+    how often it doesn't. Left out are sections seen on fewer than 5 occasions
+    and those that tell nothing: without class, id or role, seen around an
+    article, or with both kinds of text.
     """
     known = pages.select(F.col(page_id).alias("page_id"), F.col(html).alias("html"))
     chosen = (known.where(F.col("html").rlike("(?i)<article[\\s>]")).select("page_id")
@@ -119,9 +135,15 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html"
         for (texts,) in rows(batches):
             for page in texts:
                 for p in parts(page):
-                    inside = any(s.startswith("article") for s in p.sections) and not is_aside(p.sections)
-                    for key in [("tag", p.tag)] if p.tag else [("section", s) for s in p.sections]:
-                        seen[key][inside] += 1 if p.tag else len(p.text.split())
+                    article, aside = article_at(p.sections), is_aside(p.sections)
+                    inside = article is not None and not aside
+                    if p.tag:
+                        seen["tag", p.tag][inside] += 1
+                    elif not aside:  # a menu inside a section says nothing about the section
+                        for s in p.sections[article:]:
+                            seen["section", s][inside] += len(p.text.split())
+                    for s in p.sections[:article or 0] if p.tag == "article" else ():
+                        seen["around", s][0] += 1
         yield pa.RecordBatch.from_pylist([{"kind": k, "name": n[:200], "outside": v[0], "inside": v[1]}
                                           for (k, n), v in seen.items()],
                                          pa.schema([("kind", pa.string()), ("name", pa.string()),
@@ -130,9 +152,10 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html"
     counted = (known.join(F.broadcast(chosen), "page_id").select("html")
                .mapInArrow(count, "kind string, name string, outside long, inside long")
                .groupBy("kind", "name").agg(F.sum("outside").alias("outside"), F.sum("inside").alias("inside"))
-               .where("outside + inside >= 5").collect())
+               .where("outside + inside >= 5 OR kind = 'around'").collect())
     odds = {(r["kind"], r["name"]): math.log((r["inside"] + 1) / (r["outside"] + 1)) for r in counted}
-    return Weights({n: max(-0.02, min(1.0, v)) for (k, n), v in odds.items() if k == "section"},
+    return Weights({n: max(-0.02, min(1.0, v)) for (k, n), v in odds.items()
+                    if k == "section" and " " in n and abs(v) >= 1 and ("around", n) not in odds},
                    {n: max(-0.1, min(-0.01, (v - 2.0) / 20)) for (k, n), v in odds.items() if k == "tag"})
 
 
@@ -149,8 +172,7 @@ def main_text(page: str | None, weights: Weights) -> str:
             content.append(False)
         else:
             if p.sections not in known:
-                known[p.sections] = -0.02 if is_aside(p.sections) else min(
-                    (weights.sections.get(s, 1.0) for s in p.sections), default=1.0)
+                known[p.sections] = word_score(p.sections, weights)
             total += known[p.sections] * len(p.text.split())
             content.append(known[p.sections] > 0)
         if total <= 0:

@@ -65,6 +65,15 @@ def test_class_and_role_mark_what_is_left_out(page, text):
     assert main_text.main_text(page, main_text.Weights({}, {})) == text
 
 
+def test_articles_are_kept_where_other_text_outweighs_them(spark):
+    thread = '<div class="thread-x"><div>' + "<p>so many words of talk</p>" * 60 + "</div></div>"
+    marked = '<html><body class="home"><div class="wrap"><article><div class="story"><p>Short {} piece.</p></div></article>' + thread + "</div></body></html>"
+    plain = '<html><body class="home"><div class="wrap"><div class="story"><div><p>No article mark.</p></div></div>' + thread + "</div></body></html>"
+    pages = spark.createDataFrame([(i, "u", marked.format(i)) for i in range(20)] + [(20, "u", plain)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert got == {**{i: f"Short {i} piece." for i in range(20)}, 20: "No article mark."}
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark):
     pieces = token_count.read_pieces()
     low = min(score for _, score in pieces)
