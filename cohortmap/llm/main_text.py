@@ -4,7 +4,8 @@ A page is a sequence of words and tags. Words score positive where pages with
 a marked article show content, tags score negative by how typical they are of
 the rest of a page, and one linear scan finds the contiguous run with the
 highest score. Words that stand in menus, adverts, forms, comments and the
-like inside that run are left out of the text.
+like inside that run are left out of the text; inside an article they and all
+tags score nothing, so that no part of it is cut off.
 """
 
 from __future__ import annotations
@@ -93,15 +94,15 @@ def parts(page: str) -> Iterator[Part]:
         yield Part(None, page[at:], names)
 
 
-def is_aside(sections: tuple[str, ...]) -> bool:
-    """Whether a section around a text is known not to be content; an article's own header is."""
+def aside_at(sections: tuple[str, ...]) -> int | None:
+    """Place of the outermost section that is known not to be content; an article's own header is."""
     for i, name in enumerate(sections):
         tag, _, marks = name.partition(" ")
         if tag in ASIDE_TAGS or tag not in WHOLE and ASIDE_NAMES.search(marks):
-            return True
+            return i
         if tag == "header" and not any(s.startswith("article") for s in sections[:i]):
-            return True
-    return False
+            return i
+    return None
 
 
 def article_at(sections: tuple[str, ...]) -> int | None:
@@ -109,13 +110,23 @@ def article_at(sections: tuple[str, ...]) -> int | None:
     return next((i for i, s in enumerate(sections) if s.partition(" ")[0] == "article"), None)
 
 
-def word_score(sections: tuple[str, ...], weights: Weights) -> float:
-    """Score of a word: what stands in an article is content, elsewhere the innermost section with a weight decides."""
-    if is_aside(sections):
-        return -0.02
-    if article_at(sections) is not None:
-        return 1.0
-    return next((weights.sections[s] for s in reversed(sections) if s in weights.sections), 1.0)
+def judge(sections: tuple[str, ...], weights: Weights, main: bool) -> tuple[bool, float, bool]:
+    """Whether a text in ``sections`` is content, the score of its words, and whether tags there cost anything.
+
+    What stands in an article is content; elsewhere the innermost section with
+    a weight decides. Inside an article, a section known as content or (with
+    ``main``) the page's main element, boxes and tags cost nothing, so that the
+    best run spans them.
+    """
+    aside = aside_at(sections)
+    around = sections[:aside]
+    article = article_at(around) is not None
+    known = [weights.sections[s] for s in around if s in weights.sections]
+    score = 1.0 if article or not known else known[-1]
+    within = article or any(v > 0 for v in known) or main and any(s.partition(" ")[0] == "main" for s in around)
+    if aside is None and score > 0:
+        return True, score, not within
+    return False, 0.0 if within else -0.02, not within
 
 
 def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html", sample: int = 2000) -> Weights:
@@ -135,7 +146,7 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html"
         for (texts,) in rows(batches):
             for page in texts:
                 for p in parts(page):
-                    article, aside = article_at(p.sections), is_aside(p.sections)
+                    article, aside = article_at(p.sections), aside_at(p.sections) is not None
                     inside = article is not None and not aside
                     if p.tag:
                         seen["tag", p.tag][inside] += 1
@@ -165,16 +176,21 @@ def main_text(page: str | None, weights: Weights) -> str:
     start = first = last = 0
     found = list(parts(page or ""))
     content: list[bool] = []
-    known: dict[tuple[str, ...], float] = {}
+    main = not any(p.tag == "article" and aside_at(p.sections) is None for p in found)
+    known: dict[tuple[str, ...], tuple[bool, float, bool]] = {}
+    sections = None
     for i, p in enumerate(found):
+        if p.sections is not sections:
+            sections = p.sections
+            if sections not in known:
+                known[sections] = judge(sections, weights, main)
+            wanted, score, costly = known[sections]
         if p.tag:
-            total += weights.tags.get(p.tag, -0.01)
-            content.append(False)
+            if costly:
+                total += weights.tags.get(p.tag, -0.01)
         else:
-            if p.sections not in known:
-                known[p.sections] = word_score(p.sections, weights)
-            total += known[p.sections] * len(p.text.split())
-            content.append(known[p.sections] > 0)
+            total += score * len(p.text.split())
+        content.append(wanted and not p.tag)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

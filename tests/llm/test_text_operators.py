@@ -74,6 +74,14 @@ def test_articles_are_kept_where_other_text_outweighs_them(spark):
     assert got == {**{i: f"Short {i} piece." for i in range(20)}, 20: "No article mark."}
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main>{}</main>", '<div class="story"><div>{}</div></div>'])
+def test_boxes_inside_an_article_cut_nothing_off(around):
+    weights = main_text.Weights({"div story": 1.0}, dict.fromkeys(("a", "li", "ul", "div", "img"), -0.1))
+    links = '<div class="related"><ul>' + '<li><a href="/x">More</a></li>' * 50 + "</ul></div>"
+    page = f"<nav>{links}</nav>" + around.format(f"<h1>Head</h1>{links}<p>Long {'text ' * 40}</p>{links}{'<img>' * 50}<p>The end.</p>") + links
+    assert main_text.main_text(page, weights) == f"Head\nLong {'text ' * 40}".strip() + "\nThe end."
+
+
 def test_token_counts_equal_a_unigram_tokenizer(spark):
     pieces = token_count.read_pieces()
     low = min(score for _, score in pieces)
