@@ -25,7 +25,9 @@ from cohortmap.llm.common import rows
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|textarea|select|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    # A drawing is complete when its tag closes itself; one that is never closed doesn't swallow what follows.
+    r"|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?:(?<=/)>|>[^<]*+(?:<(?!/?svg[\s/>])[^<]*+)*+</svg\s*>)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|<(/?)([a-z][\w:-]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)

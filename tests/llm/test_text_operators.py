@@ -59,6 +59,8 @@ def test_main_text_leaves_out_what_is_not_the_article(spark):
     ('<ul class="menu"><li>Home<ul><li>Sub</li></ul><li>About</ul><p>One two.</p><ul><li>a<li>b</ul>', "One two.\na\nb"),
     ('<p>One two three four five.<p class="notice">We use <b>cookies</b><br>here<p>Six seven.', "One two three four five.\nSix seven."),
     ('<div class="siteHeader">Name</div><div class="post-header"><h1>Head</h1></div><p>One two.</p><button>Share</button>', "Head\nOne two."),
+    ('<p>One.</p><svg-icon name="x"></svg-icon><p>Two <svg class="a > b"/>three.</p><select-box>Four.</select-box>', "One.\nTwo three.\nFour."),
+    ('<p>One <svg><title>Icon</title><path d="M0"/></svg>two.<svg width="1"><p>Three.<svg><text>Icon</text></svg>', "One two.\nThree."),
     ('<div role="main"><p>One two.</p></div><div role="complementary">Side</div><ol class="commentlist"><li>Nice</ol>', "One two."),
 ])
 def test_class_and_role_mark_what_is_left_out(page, text):
