@@ -157,7 +157,7 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html"
                             seen["section", s][inside] += len(p.text.split())
                     for s in p.sections[:article or 0] if p.tag == "article" else ():
                         seen["around", s][0] += 1
-        yield pa.RecordBatch.from_pylist([{"kind": k, "name": n[:200], "outside": v[0], "inside": v[1]}
+        yield pa.RecordBatch.from_pylist([{"kind": k, "name": n, "outside": v[0], "inside": v[1]}
                                           for (k, n), v in seen.items()],
                                          pa.schema([("kind", pa.string()), ("name", pa.string()),
                                                     ("outside", pa.int64()), ("inside", pa.int64())]))

@@ -67,6 +67,13 @@ def test_class_and_role_mark_what_is_left_out(page, text):
     assert main_text.main_text(page, main_text.Weights({}, {})) == text
 
 
+def test_sections_with_long_class_lists_find_their_weight(spark):
+    long = f'<div class="{" ".join(f"pad-{i}" for i in range(60))}"><p>teaser words again</p></div>'
+    pages = spark.createDataFrame([(i, "u", f"<body><article><p>Story {i}.</p></article>{long}</body>") for i in range(9)],
+                                  "page_id long, url string, html string")
+    assert {r["text"] for r in main_text.extract_main_text(pages).collect()} == {f"Story {i}." for i in range(9)}
+
+
 def test_articles_are_kept_where_other_text_outweighs_them(spark):
     thread = '<div class="thread-x"><div>' + "<p>so many words of talk</p>" * 60 + "</div></div>"
     marked = '<html><body class="home"><div class="wrap"><article><div class="story"><p>Short {} piece.</p></div></article>' + thread + "</div></body></html>"
