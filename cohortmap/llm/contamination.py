@@ -9,6 +9,7 @@ algorithm measures the distance around each occurrence.
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ from cohortmap.llm.common import rows, worker_value
 
 # Normalised characters of benchmark text that one automaton holds.
 AUTOMATON_CHARS = 20_000_000
+# Thai to Khmer, and Chinese and Japanese characters: written without spaces, so any place may be a word's border.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+INSIDE_WORD = re.compile(rf"[^\W{UNSPACED}]{{2}}")
 
 
 def normalize(text: str | None) -> str:
@@ -35,6 +39,11 @@ def edit_budget(size: int, rate: float, least_piece: int) -> int:
     return max(0, min(int(size * rate), size // least_piece - 1))
 
 
+def at_borders(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` neither starts nor ends inside a word."""
+    return not any(INSIDE_WORD.fullmatch(text[max(0, at - 1):at + 1]) for at in (start, end))
+
+
 def best_match(item: str, text: str) -> tuple[int, int]:
     """Least edit distance of ``item`` to any substring of ``text``, and where the first such substring ends."""
     size = len(item)
@@ -66,6 +75,7 @@ class Passages:
     def __init__(self, items: list[tuple], rate: float, least_piece: int):
         self.items = [(number, normalize(text)) for number, text in items]
         self.budgets = [edit_budget(len(text), rate, least_piece) for _, text in self.items]
+        self.short = [len(text) < 2 * least_piece for _, text in self.items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, ((_, text), budget) in enumerate(zip(self.items, self.budgets)):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -79,7 +89,7 @@ class Passages:
             self.automaton.make_automaton()
 
     def find(self, text: str | None) -> Iterator[tuple]:
-        """Number of each item in ``text``, its least distance, and where that match ends in the normalised text."""
+        """Each item in ``text``: number, least distance, where that match ends in the normalised text, and if it is short."""
         if not len(self.automaton):
             return
         body = normalize(text)
@@ -89,6 +99,11 @@ class Passages:
                 starts[n].add(last + 1 - end)
         for n, found in starts.items():
             (number, item), budget = self.items[n], self.budgets[n]
+            if self.short[n]:
+                end = min((s + len(item) for s in found if at_borders(body, s, s + len(item))), default=None)
+                if end is not None:
+                    yield number, 0, end, True
+                continue
             best = (budget + 1, 0)
             spans: list[list[int]] = []
             for start in sorted(found):
@@ -101,7 +116,7 @@ class Passages:
                 edits, end = best_match(item, body[low:last + len(item) + budget])
                 best = min(best, (edits, low + end))
             if best[0] <= budget:
-                yield number, best[0], best[1]
+                yield number, best[0], best[1], False
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -110,9 +125,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     """Every pair of a document and a benchmark item that it holds, whole but for few edits.
 
     ``rate`` is the number of edits allowed per character of an item; items
-    shorter than twice ``least_piece`` must stand unchanged. Returns ``doc_id``,
-    ``item_id``, ``edits`` and ``end`` (in the text in lower case with single
-    spaces). A benchmark too large for one automaton is searched in blocks.
+    shorter than twice ``least_piece`` must stand unchanged, as whole words.
+    Returns ``doc_id``, ``item_id``, ``edits``, ``end`` (in the text in lower
+    case with single spaces) and ``short``: true for those shorter items, which
+    also stand in texts that have nothing to do with the benchmark. A benchmark too large for one automaton is searched in blocks.
     NULL and empty texts and items match nothing; repeated rows give repeated
     pairs; empty tables give none.
     """
@@ -121,7 +137,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     kept = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / AUTOMATON_CHARS)
     id_types = [kept.schema["doc_id"].dataType, items.schema["item_id"].dataType]
-    schema = f"doc_id {id_types[0].simpleString()}, item_id {id_types[1].simpleString()}, edits int, end long"
+    schema = f"doc_id {id_types[0].simpleString()}, item_id {id_types[1].simpleString()}, edits int, end long, short boolean"
 
     def search(block: DataFrame) -> DataFrame:
         shared, run = context.broadcast([tuple(r) for r in block.collect()]), uuid.uuid4().hex
@@ -131,10 +147,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
             for batch in batches:
                 texts = (t for (texts,) in rows(iter([batch.select(["text"])])) for t in texts)
                 found = [(row, *hit) for row, t in enumerate(texts) for hit in passages.find(t)]
-                owner, number, edits, end = zip(*found) if found else ([],) * 4
+                owner, number, edits, end, short = zip(*found) if found else ([],) * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(number, numbers),
-                     pa.array(edits, pa.int32()), pa.array(end, pa.int64())], ["doc_id", "item_id", "edits", "end"])
+                     pa.array(edits, pa.int32()), pa.array(end, pa.int64()), pa.array(short, pa.bool_())],
+                    ["doc_id", "item_id", "edits", "end", "short"])
 
         return kept.mapInArrow(scan, schema)
 

@@ -52,10 +52,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, apart from items too short to tell a benchmark passage from other text."""
     docs = numbered(docs)
     found = contamination.find_contamination(docs, table(spark, folder, "benchmark"), doc_id="row_number")
-    return drop_rows(docs, found.select("doc_id"))
+    return drop_rows(docs, found.where("NOT short").select("doc_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

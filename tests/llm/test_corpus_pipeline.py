@@ -21,7 +21,7 @@ def test_repeated_rows_are_one_document(spark):
 
 def test_only_rows_that_hold_a_benchmark_item_are_dropped(spark, tmp_path):
     item = "What is the tallest mountain on the made-up island of Brell?"
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, item), (2, "clean")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, f"Quiz: {item}", "en"), (1, "Clean.", "en"), (None, item, "en"), (None, "Clean too.", "en")], DOCS)
     kept = corpus_pipeline.remove_contaminated(spark, docs, str(tmp_path))
     assert sorted(r["text"] for r in kept.collect()) == ["Clean too.", "Clean."]

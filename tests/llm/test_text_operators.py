@@ -154,6 +154,14 @@ def test_changed_passages_are_found_up_to_the_budget(spark):
     assert contamination.find_contamination(odd_docs(spark, *texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_match_whole_words_and_are_marked(spark):
+    texts = ["It was yesterday.", "Yesterday? Yes!", "eyes, yes_no", "我说是的。", "yes"]
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "是")], "item_id long, text string")
+    got = contamination.find_contamination(odd_docs(spark, *texts), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["edits"], r["end"], r["short"]) for r in got) == [
+        (1, 1, 0, 14, True), (3, 2, 0, 3, True), (4, 1, 0, 3, True)]
+
+
 @pytest.mark.parametrize("query", [queries.license_labels, queries.token_counts, queries.document_shards, queries.near_copy_classes])
 def test_every_document_of_a_dirty_table_has_one_row(spark, odd, query):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
