@@ -256,31 +256,42 @@ def pack_blocks(pieces: DataFrame, blocks: int, capacity: int, islands: int, epo
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, block_size: int = 2000, islands: int = 2, epochs: int = 2,
-                well_filled: float = 0.98) -> DataFrame:
+                well_filled: float = 0.98, block_bins: int = 20) -> DataFrame:
     """Give every piece (``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``) its ``sequence_id`` and ``offset``.
 
-    Pieces of full length stand alone. Bins filled below ``well_filled`` are
-    opened and packed again while there is more than one block.
+    Pieces of full length stand alone. A block has about ``block_size`` pieces,
+    or more where they are so short that they wouldn't fill ``block_bins`` bins.
+    Bins filled below ``well_filled`` are opened and packed again while there is
+    more than one block and their pieces could do with fewer bins.
     """
     whole = pieces.where(F.col("length") >= capacity).select(
         *pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     done, rest, level = [], pieces.where(F.col("length") < capacity), 0
-    left = rest.count()
+    left, tokens = rest.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    opened = math.inf
     while left:
-        blocks = math.ceil(left / block_size)
+        blocks = max(1, min(math.ceil(left / block_size), tokens // (block_bins * capacity)))
         number = F.lit(level) * (1 << 56) + F.col("block") * (1 << 24) + F.col("bin")
         packed = pack_blocks(rest, blocks, capacity, islands, epochs).withColumn("sequence_id", number)
         bin_rows = Window.partitionBy("sequence_id")
         before = bin_rows.orderBy("doc_id", "piece", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
         packed = saved(packed.select(*pieces.columns, "sequence_id", F.sum("length").over(bin_rows).alias("filled"),
                                      F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")), "packing-level")
-        poor = packed.where(F.col("filled") < well_filled * capacity)
-        fewer = poor.count() if blocks > 1 else 0
-        if not fewer or fewer > 0.7 * left:  # pieces that fill sequences so badly would do so again
+        if blocks == 1:
             done.append(packed.drop("filled"))
             break
-        done.append(packed.where(F.col("filled") >= well_filled * capacity).drop("filled"))
-        rest, left, level = poor.select(*pieces.columns), fewer, level + 1
+        is_poor, is_first = F.col("filled") < well_filled * capacity, F.col("offset") == 0
+        made, bins, fewer, tokens, large = packed.agg(
+            F.count_if(is_first), F.count_if(is_poor & is_first), F.count_if(is_poor),
+            F.coalesce(F.sum(F.when(is_poor, F.col("length"))), F.lit(0)),
+            F.count_if(is_poor & (F.col("length") > capacity / 2))).first()
+        # No two large pieces share a bin. What the last repacking hardly improved would stay as it is.
+        stuck = fewer > 0.7 * left and made > 0.98 * opened
+        if stuck or bins <= max(math.ceil(tokens / capacity), large):
+            done.append(packed.drop("filled"))
+            break
+        done.append(packed.where(~is_poor).drop("filled"))
+        rest, left, opened, level = packed.where(is_poor).select(*pieces.columns), fewer, bins, level + 1
     return reduce(DataFrame.unionByName, done, whole)
 
 

@@ -116,6 +116,12 @@ def test_packed_sequences_are_gapless_and_hold_every_token(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_tiny_pieces_fill_their_sequences(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "1 + id % 2 AS length", "id AS ids_crc32")
+    placed = packing.pack_pieces(pieces, capacity=100, block_size=30)
+    assert placed.count() == 3000 and placed.select("sequence_id").distinct().count() == 45
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     docs = spark.createDataFrame([(i, None if i % 50 == 0 else "é" * DICE.randint(0, 300), 1) for i in range(3000)]
                                  + [(7, "again", 1), (7, "again", 1)], "doc_id long, text string, shard int")
