@@ -9,6 +9,7 @@ by the threshold is blocked where no rule speaks.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,30 +57,31 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column
 
 
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Absolute links between different hosts, as ``src``, ``dst`` and their number ``weight``.
+    """Links between different hosts, as ``src``, ``dst`` and their number ``weight``; ``//host/path`` is one too.
 
     Repeated links of one page are counted inside each map task before the shuffle.
     """
-    links = F.expr(rf"regexp_extract_all(`{html}`, '(?i)href\\s*=\\s*[\"\']?([a-z]+://[^\"\'\\s>]+)', 1)")
+    links = F.expr(rf"regexp_extract_all(`{html}`, '(?i)href\\s*=\\s*[\"\']?((?:[a-z]+:)?//[^\"\'\\s>]+)', 1)")
     return (pages.select(url_host(F.col(url)).alias("src"), F.explode(links).alias("link"))
-            .select("src", url_host(F.col("link")).alias("dst"))
+            .select("src", url_host(F.regexp_replace("link", "^//", "http://")).alias("dst"))
             .where("src <> '' AND dst <> '' AND src <> dst")
             .groupBy("src", "dst").agg(F.count("*").alias("weight")))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-              most_rounds: int = 30) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank of ``seeds`` (``kind``, ``host``, ``mass``) over ``edges`` (``kind``, ``src``, ``dst``, ``share``).
 
     ``share`` sums to 1 over a source's links. Each kind has its own graph and
-    ranks; all advance together, one saved table per round, until the total
-    change falls below ``tolerance``. Mass at hosts without links stays there.
+    ranks; all advance together, one saved table per round, until no further
+    host is reached and the total change falls below ``tolerance``, which it
+    does because each round shrinks it. Mass at hosts without links stays there.
     """
     ranks = saved(seeds, "host-rank")
     if edges.isEmpty():
         return ranks
     sources = edges.select("kind", "src").distinct().withColumnRenamed("src", "host").withColumn("links", F.lit(True))
-    for _ in range(most_rounds):
+    change, reached = math.inf, 0
+    while reached or change >= tolerance:
         placed = ranks.join(sources, ["kind", "host"], "left")
         moved = (ranks.withColumnRenamed("host", "src").join(edges, ["kind", "src"])
                  .select("kind", F.col("dst").alias("host"), (F.col("mass") * F.col("share") * damping).alias("mass")))
@@ -88,11 +90,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         after = saved(moved.unionByName(stayed).unionByName(start).groupBy("kind", "host")
                       .agg(F.sum("mass").alias("mass")), "host-rank")
         before = ranks.select("kind", "host", (-F.col("mass")).alias("mass"))
-        change = (after.unionByName(before).groupBy("kind", "host").agg(F.sum("mass").alias("d"))
-                  .agg(F.sum(F.abs("d"))).first()[0])
+        change, reached = (after.unionByName(before).groupBy("kind", "host").agg(F.sum("mass").alias("d"), F.count("*").alias("n"))
+                           .agg(F.coalesce(F.sum(F.abs("d")), F.lit(0.0)), F.count_if(F.col("n") == 1)).first())
         ranks = after
-        if (change or 0.0) < tolerance:
-            break
     return ranks
 
 

@@ -84,6 +84,19 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert math.isclose(got[2]["trust"], 0.85, abs_tol=0.01) and math.isclose(got[4]["distrust"], 0.85, abs_tol=0.01)
 
 
+def test_trust_reaches_hosts_many_links_away(spark):
+    edges = spark.createDataFrame([("trust", f"h{i}", f"h{i + 1}", 1.0) for i in range(33)], "kind string, src string, dst string, share double")
+    seeds = spark.createDataFrame([("trust", "h0", 1.0)], "kind string, host string, mass double")
+    ranks = {r["host"]: r["mass"] for r in url_filter.propagate(edges, seeds, tolerance=0.1).collect()}
+    assert len(ranks) == 34 and min(ranks.values()) > 0
+
+
+def test_links_without_a_scheme_lead_to_other_hosts(spark):
+    html = '<a href="//b.org/x?u=http://c.org">x</a><a href=\'https://d.org\'>x</a><a href="/local//e.org">x</a>'
+    links = url_filter.host_links(spark.createDataFrame([("http://a.com/", html)], "url string, html string"))
+    assert {(r["src"], r["dst"]) for r in links.collect()} == {("a.com", "b.org"), ("a.com", "d.org")}
+
+
 def test_crossover_keeps_every_document_once_and_bins_within_capacity():
     lengths = [DICE.randint(20, 70) for _ in range(200)]
     first, second = (packing.best_fit(lengths, DICE.sample(range(200), 200), [], 100) for _ in range(2))
