@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.llm import (contamination, license_scan, main_text, near_copies, nearest, packing, sharding, token_count,
-                           toxicity, url_filter)
+                           toxicity, url_filter, whitening)
+from cohortmap.llm.common import saved
 
 TOXIC_FROM = 0.3
 
@@ -77,3 +78,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 8 shards of nearly equal bytes."""
     return sharding.shard_documents(table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """First whitened components of every vector, in steps of 1/256; repeated vectors count once when they are learned.
+
+    ``deviation`` is the squared distance from the mean, times the squared number of learned vectors, exactly.
+    Vectors that are NULL, hold NULL or non-finite entries, or are of another length than most take no part.
+    """
+    finite = ~F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    rows = saved(table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("vector")), "whitening-vectors")
+    length = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    rows = rows.where(F.size("vector") == (length["size"] if length else 0))
+    fit = saved(rows.select("vector").distinct(), "whitening-fit")
+    model = whitening.learn_whitening(fit, components=components)
+    error = whitening.identity_error(fit, model)
+    offsets = F.zip_with("vector", F.lit(model.sums).cast("array<bigint>"), lambda x, s: x * F.lit(model.n).cast("long") - s)
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: total + d * d)
+    shares = F.lit([float(v) / model.total for v in model.variances]).cast("array<double>")
+    return (whitening.whiten(rows.withColumn("deviation", deviation), model)
+            .select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation")
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
