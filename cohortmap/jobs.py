@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
-from cohortmap.plans import areas, cohort, history, learn, locations, movement, publish, quality, report, rules
-from cohortmap.sources.sinks import published_versions
-from cohortmap.sources.tables import Sources, area_hierarchy, load_sources
+from cohortmap.plans import (areas, changes, cohort, disclosure, history, households, learn, locations, movement, projection, publish, quality,
+                             report, rules, seen, spelling, suggest)
+from cohortmap.sources.sinks import published_versions, refresh_table, snapshot_stage
+from cohortmap.sources.schemas import GEOCODE_SOURCES
+from cohortmap.sources.tables import Sources, area_hierarchy, load_sources, scan_table, table_path
 
 
 def _sources(spark: SparkSession, folder: str) -> Sources:
@@ -335,6 +337,19 @@ def report_backfill_as_of(spark: SparkSession, folder: str, target: str | None =
     return publish.publish_backfill(publish.report_backfill(_sources(spark, folder), dates), target, dates)
 
 
+def report_disclosure_control(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, limit: int = 5,
+                              target: str | None = None) -> DataFrame:
+    """The population report without small counts, published as a table of its own for readers outside the service.
+
+    Counts below ``limit`` are hidden, and so many others that nobody can work
+    them out from the totals.
+    """
+    whole = snapshot_stage(build_report(_sources(spark, folder), as_of), publish.default_target(spark, "report_to_protect"))
+    target = target or publish.default_target(spark, "protected_population_report")
+    written = refresh_table(disclosure.disclosure_control(whole, limit), target, disclosure.PROTECTED_REPORT)
+    return spark.read.schema(disclosure.PROTECTED_REPORT).parquet(written)
+
+
 # ---------------------------------------------------------------- learning jobs
 
 def learned_subdistrict_from_address(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -422,3 +437,59 @@ def death_record_conflicts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     """People whose death dates contradict each other."""
     src = _sources(spark, folder)
     return movement.death_record_conflicts(src.persons, src.deaths, as_of)
+
+
+def geocode_at_address_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For each address, where its owner was known to live when it was loaded."""
+    src = _sources(spark, folder)
+    return movement.geocode_at_address_time(src.addresses, src.geocodes, area_hierarchy(spark))
+
+
+def subdistrict_projection(spark: SparkSession, folder: str, base=_dt.date(2019, 12, 31), years: int = 5) -> DataFrame:
+    """Children per subdistrict projected from the year that ends on ``base``, beside those who came."""
+    src = _sources(spark, folder)
+    people = movement.death_dates(src.persons.select("person_id", "date_of_birth", "date_of_death"), src.deaths)
+    return projection.subdistrict_projection(people, movement.area_stays(src.geocodes, area_hierarchy(spark)), base, years)
+
+
+def unusual_report_changes(spark: SparkSession, folder: str, dates=None) -> DataFrame:
+    """Steady periods of each area's child population over the report dates (default: month ends since 2015)."""
+    days = cohort.distinct_dates(dates or changes.month_ends())
+    return changes.unusual_report_changes(publish.located_over_dates(_sources(spark, folder), days), days)
+
+
+def paired_geocode_shift(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Children per area by their latest geocode, and by the geocode made from their latest address."""
+    src = _sources(spark, folder)
+    made_from = scan_table(spark, table_path(folder, "geocode_sources"), GEOCODE_SOURCES)
+    paired = src.replace(geocodes=locations.paired_geocodes(src.addresses, src.geocodes, made_from))
+    return locations.area_shift(build_locations(src, as_of), build_locations(paired, as_of))
+
+
+# ---------------------------------------------------------------- address jobs
+
+def misspelt_suburbs(spark: SparkSession, folder: str, edits: int = 2) -> DataFrame:
+    """Spellings in address lines that come close to a known suburb."""
+    src = _sources(spark, folder)
+    return spelling.misspelt_suburbs(src.addresses, src.postal_areas, edits)
+
+
+def suggested_keyword_rules(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, least_people: int = 20,
+                            least_accuracy: float = 0.8) -> DataFrame:
+    """Phrases that would place people now counted outside the province."""
+    return suggest.suggested_keyword_rules(build_resolved(_sources(spark, folder), as_of), least_people, least_accuracy)
+
+
+def shared_address_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of people linked by addresses they have shared."""
+    return households.shared_address_groups(_sources(spark, folder).addresses)
+
+
+def people_seen_per_period(spark: SparkSession, folder: str, ranges=None, target: str | None = None) -> DataFrame:
+    """Estimated number of people geocoded per subdistrict in each range of dates (default: months and years since 2008).
+
+    Stores one summary per day and area at ``target``, replacing earlier ones, and answers from these alone.
+    """
+    target = target or publish.default_target(spark, "people_seen_daily")
+    written = refresh_table(seen.daily_summaries(_sources(spark, folder).geocodes, area_hierarchy(spark)), target, seen.DAILY)
+    return seen.people_seen(spark.read.schema(seen.DAILY).parquet(written), ranges or seen.months_and_years())

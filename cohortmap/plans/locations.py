@@ -255,3 +255,23 @@ def geocode_address_disagreement(cohort: DataFrame, addresses: DataFrame, geocod
                         & (F.col("geocode_district") != F.col("lookup_district"))).select(
         "person_id", "postal_code", F.col("lookup_district").alias("address_district"),
         F.col("lookup_subdistrict").alias("address_subdistrict"), "geocode_district", "geocode_subdistrict")
+
+
+def paired_geocodes(addresses: DataFrame, geocodes: DataFrame, geocode_sources: DataFrame) -> DataFrame:
+    """Geocodes from which each person's latest is to be chosen if it must have been made from their latest address.
+
+    People without a latest address keep all their geocodes.
+    """
+    from cohortmap.plans.history import latest_active_address
+
+    latest = latest_active_address(addresses).select("person_id", "address_id")
+    made_from_it = geocode_sources.join(latest, "address_id").select("geocode_id", "person_id")
+    return (geocodes.join(made_from_it, ["geocode_id", "person_id"], "left_semi")
+            .unionByName(geocodes.join(latest, "person_id", "left_anti").select(*geocodes.columns)))
+
+
+def area_shift(placed: DataFrame, paired: DataFrame) -> DataFrame:
+    """People per pair of areas in which two placements of the same people put them."""
+    other = paired.select("person_id", F.col("district").alias("paired_district"), F.col("subdistrict").alias("paired_subdistrict"))
+    return (placed.join(other, "person_id").groupBy("district", "subdistrict", "paired_district", "paired_subdistrict")
+            .agg(F.count("*").alias("children")))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from cohortmap.config import COHORT_AGES
 from cohortmap.functions.dates import age_in_years
 from cohortmap.operators.lookup import conform_hierarchy
-from cohortmap.operators.sequence import neighbour_value
+from cohortmap.operators.sequence import latest_before, neighbour_value
 from cohortmap.plans.areas import clean_subdistrict
 from cohortmap.plans.cohort import distinct_dates
 from cohortmap.plans.history import latest_active_address, latest_usable_geocode
@@ -195,3 +195,17 @@ def known_by(src: Sources, day: _dt.date) -> Sources:
     return src.replace(persons=src.persons.withColumn("date_of_death", F.when(died < next_day, died)),
                        deaths=src.deaths.where(died.isNull() | (died < next_day)),
                        addresses=src.addresses.where(loaded), geocodes=src.geocodes.where(loaded))
+
+
+def geocode_at_address_time(addresses: DataFrame, geocodes: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """For each address, the geocode that was its owner's latest when the address was loaded, with its conformed area.
+
+    Usable geocodes have a district or a postal code; of several loaded at once the smallest id counts.
+    """
+    usable = geocodes.where(F.col("added_at").isNotNull() & (F.col("district").isNotNull() | F.col("postal_code").isNotNull()))
+    event = F.struct("geocode_id", F.col("added_at").alias("geocoded_at"), "subdistrict")
+    events = usable.groupBy("person_id", "added_at").agg(F.min_by(event, "geocode_id").alias("geocode"))
+    once = addresses.select("address_id", "person_id", "added_at").dropDuplicates(["address_id"])
+    found = latest_before(once, events, "person_id", F.trunc("added_at", "month"), "added_at", "geocode")
+    return conform_hierarchy(found.select("address_id", "person_id", "added_at", "geocode.*"), hierarchy, clean_subdistrict(F.col("subdistrict"))).select(
+        "address_id", "person_id", "added_at", "geocode_id", "geocoded_at", *AREA)

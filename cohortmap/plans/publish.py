@@ -160,6 +160,14 @@ def default_backfill_dates() -> list[_dt.date]:
 BACKFILL_SCHEMA = T.StructType([T.StructField("as_of", T.DateType()), *REPORT.fields])
 
 
+def located_over_dates(src: Sources, dates: list[_dt.date], cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """People in the cohort on any of ``dates``, with these dates and their one location."""
+    people = cohort.cohort_over_dates(src.persons, src.deaths, dates, cfg.ages)
+    records = history.cohort_latest_records(people, src.addresses, src.geocodes)
+    best = locations.best_location_per_person(records, src.postal_areas, area_hierarchy(src.persons.sparkSession), cfg)
+    return locations.resolve_buckets(best, cfg)
+
+
 def report_backfill(src: Sources, dates=None, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """The population report for each date in ``dates``, with an ``as_of`` column.
 
@@ -167,13 +175,8 @@ def report_backfill(src: Sources, dates=None, cfg: PipelineConfig = DEFAULT_CONF
     person and each person's cohort dates are expanded only at the end,
     just before the per-date counts.
     """
-    spark = src.persons.sparkSession
     dates = cohort.distinct_dates(dates or default_backfill_dates())
-    people = cohort.cohort_over_dates(src.persons, src.deaths, dates, cfg.ages)
-    records = history.cohort_latest_records(people, src.addresses, src.geocodes)
-    best = locations.best_location_per_person(records, src.postal_areas, area_hierarchy(spark), cfg)
-    resolved = locations.resolve_buckets(best, cfg)
-    per_date = resolved.select("district", "subdistrict", "sex", F.explode("cohort_dates").alias("c")) \
+    per_date = located_over_dates(src, dates, cfg).select("district", "subdistrict", "sex", F.explode("cohort_dates").alias("c")) \
         .select(F.col("c.as_of").alias("as_of"), "district", "subdistrict", "sex",
                 F.col("c.age_years").alias("age_years"))
     return report.report_from_locations(per_date, cfg.labels, by=["as_of"], groups=[(d,) for d in dates])

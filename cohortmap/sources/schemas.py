@@ -46,6 +46,12 @@ POSTAL_AREAS = T.StructType([
     T.StructField("subdistrict", T.StringType()),
 ])
 
+# The address each geocode was made from; read only by the jobs that need it.
+GEOCODE_SOURCES = T.StructType([
+    T.StructField("geocode_id", T.LongType()),
+    T.StructField("address_id", T.LongType()),
+])
+
 HIERARCHY = T.StructType([
     T.StructField("row_id", T.IntegerType(), False),
     T.StructField("district", T.StringType(), False),

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-SOURCE_TABLES = ("persons", "deaths", "addresses", "geocodes", "postal_areas")
+SOURCE_TABLES = ("persons", "deaths", "addresses", "geocodes", "geocode_sources", "postal_areas")
 
 
 def duckdb_rows(folder: str, sql: str):
