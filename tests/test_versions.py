@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortmap import jobs
 from cohortmap.plans import learn, publish
@@ -111,3 +112,33 @@ def test_every_address_line_is_a_feature(spark):
                                 "line1 string, line2 string, line3 string, line4 string, postal_code string")
     assert row.select(learn.address_tokens().alias("t")).first()["t"] == [
         "pc:7784", "l1:main road", "l2:unit a", "l3:heights", "code:kha", "l4:town"]
+
+
+def part_files(target):
+    return {os.path.join(folder, f): os.path.getmtime(os.path.join(folder, f)) for folder, _, files in os.walk(target) for f in files if f.endswith(".parquet")}
+
+
+def test_a_change_rewrites_only_the_parts_it_touches(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="parts-")
+    people = spark.range(1000).select(F.col("id").alias("person_id"), F.lit("first").alias("name"))
+    schema = spark.createDataFrame([], "person_id long, name string").schema
+    assert upsert(spark, target, schema, people, people).count() == 1000
+    before = part_files(target)
+    assert len(before) == 32
+    one = spark.createDataFrame([(7, "second")], "person_id long, name string")
+    with monkeypatch.context() as m:  # a stop before the new version is published changes nothing
+        m.setattr(sinks, "create_marker", stop)
+        with pytest.raises(Stopped):
+            upsert(spark, target, schema, one, one)
+    assert read_published(spark, target, schema).where("name = 'second'").count() == 0
+    found = upsert(spark, target, schema, one, one)
+    assert {r["person_id"] for r in found.where("name = 'second'").collect()} == {7} and found.count() == 1000
+    after = part_files(target)
+    assert before.items() <= after.items() and len(after) == 34  # one file of the stopped change, one of the other
+    assert upsert(spark, target, schema, one, one.limit(0)).count() == 999
+    gone = people.where("person_id <> 3")
+    assert [r["person_id"] for r in upsert(spark, target, schema, gone, gone.limit(0)).collect()] == [3]
+    assert upsert(spark, target, schema, people, people.limit(0)).count() == 0
+    for _ in range(4):  # superseded parts go, the stopped one stays
+        upsert(spark, target, schema, one, one)
+    assert len(part_files(target)) == 4 and read_published(spark, target, schema).count() == 1
