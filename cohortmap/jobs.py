@@ -10,7 +10,6 @@ whole chain at once, so only the columns and rows a job needs are read.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortmap.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PipelineConfig
 from cohortmap.plans import (areas, changes, cohort, disclosure, history, households, learn, locations, movement, projection, publish, quality,
                              report, rules, seen, spelling, suggest)
-from cohortmap.sources.sinks import published_versions, refresh_table, snapshot_stage
+from cohortmap.sources.sinks import refresh_table, snapshot_stage
 from cohortmap.sources.schemas import GEOCODE_SOURCES
 from cohortmap.sources.tables import Sources, area_hierarchy, load_sources, scan_table, table_path
 
@@ -377,15 +376,12 @@ def report_change_between_versions(spark: SparkSession, folder: str, as_of=DEFAU
     """Rows of the published report that change from one report date to the next.
 
     Publishes the report of ``previous_as_of`` from what was known that day, then
-    that of ``as_of``, and compares the two latest versions of the table.
+    that of ``as_of``, and compares the two versions as they were published.
     """
     target = target or publish.default_target(spark, "child_population_report")
     src = _sources(spark, folder)
-    publish.publish_child_population_report(movement.known_by(src, previous_as_of), target, previous_as_of)
-    publish.publish_child_population_report(src, target, as_of)
-    before, after = (spark.read.schema(publish.REPORT).parquet(os.path.join(target, version))
-                     for version in published_versions(spark, target)[-2:])
-    return movement.report_changes(before, after)
+    before = publish.publish_child_population_report(movement.known_by(src, previous_as_of), target, previous_as_of)
+    return movement.report_changes(before, publish.publish_child_population_report(src, target, as_of))
 
 
 def cohort_ageing_forecast(spark: SparkSession, folder: str, dates=None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmap.config import hierarchy_rows
 from cohortmap.sources.workdir import shared_dir
 
 # Separates district and subdistrict in the class label; no area name contains it.
@@ -47,7 +48,8 @@ def learned_subdistrict_from_address(resolved: DataFrame, held_out: Column | Non
     ``resolved`` has one row per cohort person with bucket, district,
     subdistrict, address lines and postal code. ``held_out`` selects the
     mapped people kept out of training to measure accuracy (default: person_id
-    divisible by 10). Returns person_id, held_out, district, subdistrict.
+    divisible by 10). Returns person_id, held_out, district, subdistrict. Where
+    nobody teaches, everyone gets the hierarchy's first area.
     """
     spark = resolved.sparkSession
     held_out = (F.col("person_id") % 10 == 0) if held_out is None else held_out
@@ -58,6 +60,10 @@ def learned_subdistrict_from_address(resolved: DataFrame, held_out: Column | Non
         ((F.col("bucket") == "mapped") & held_out).alias("held_out"),
     ).where(F.col("bucket").isin("mapped", "rule", "outside")).checkpoint()
     train = rows.where((F.col("bucket") == "mapped") & ~F.col("held_out"))
+    targets = rows.where(F.col("held_out") | F.col("bucket").isin("rule", "outside"))
+    if train.isEmpty():
+        _, district, subdistrict = hierarchy_rows()[0]
+        return targets.select("person_id", "held_out", F.lit(district).alias("district"), F.lit(subdistrict).alias("subdistrict"))
     model = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
         StringIndexer(inputCol="label", outputCol="label_index"),
@@ -66,7 +72,6 @@ def learned_subdistrict_from_address(resolved: DataFrame, held_out: Column | Non
     ]).fit(train)
     labels = model.stages[1].labels
     to_label = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-    targets = rows.where(F.col("held_out") | F.col("bucket").isin("rule", "outside"))
     # People to predict have no label, so only the features and the classifier apply.
     predicted = PipelineModel([model.stages[0], model.stages[2]]).transform(targets).select("person_id", "held_out", to_label.alias("_area"))
     parts = F.split(F.col("_area"), r"\|")

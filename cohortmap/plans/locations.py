@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cohortmap.config import ADDRESS_LINES, BUCKETS, DEFAULT_CONFIG, PLACEHOLDER_MARK, PipelineConfig
 from cohortmap.functions.text import all_null, contains_any, match_key
 from cohortmap.operators.lookup import conform_hierarchy, keyed_lookup
-from cohortmap.operators.relational import bounded_broadcast, latest_per_key, union_distinct
+from cohortmap.operators.relational import bounded_broadcast, latest_per_key
 from cohortmap.operators.rules import classify_by_rules, route_rows
 from cohortmap.plans.areas import best_postal_area, clean_subdistrict
 from cohortmap.sources.tables import inline_lookup
@@ -35,40 +35,34 @@ _LOCATION_INPUTS = ("line1", "line2", "line3", "line4", "postal_code", "suburb_i
                     "district", "subdistrict")
 
 
-def _lookup_rows(postal_areas: DataFrame, cfg: PipelineConfig) -> DataFrame:
-    """The raw lookup keyed for joining, broadcast when its size allows."""
-    keyed = postal_areas.select(match_key("postal_code").alias("postal_key"),
-                                F.col("suburb").alias("lookup_suburb"),
-                                F.col("district").alias("lookup_district"),
-                                F.col("subdistrict").alias("lookup_subdistrict"))
-    return bounded_broadcast(keyed, cfg.broadcast_rows, bound_by=postal_areas)
+def _with_lookup_areas(records: DataFrame, postal_areas: DataFrame, cfg: PipelineConfig) -> DataFrame:
+    """``records`` with ``areas``: for people whose latest geocode has no district, the distinct lookup rows of their postal code.
+
+    The lookup is small, so it is gathered into one array per code; people are read once and need no distinct.
+    A code that the lookup does not know gives one area without names.
+    """
+    area = F.struct("suburb", "district", "subdistrict")
+    gathered = postal_areas.groupBy(match_key("postal_code").alias("postal_key")).agg(F.collect_set(area).alias("areas"))
+    joined = keyed_lookup(records, bounded_broadcast(gathered, cfg.broadcast_rows, bound_by=postal_areas),
+                          F.when(F.col("district").isNull(), match_key("postal_code")), F.col("postal_key"), ["areas"])
+    unnamed = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("suburb", "district", "subdistrict")]))
+    return joined.withColumn("areas", F.when(F.col("district").isNull(), F.coalesce("areas", unnamed)))
 
 
 def postal_fallback_candidates(records: DataFrame, postal_areas: DataFrame,
                                cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lookup rows offered to people whose latest geocode has no district (raw names)."""
-    lookup = _lookup_rows(postal_areas, cfg)
-    needing = records.where(F.col("district").isNull())
-    joined = keyed_lookup(needing, lookup, match_key("postal_code"), F.col("postal_key"),
-                          ["lookup_suburb", "lookup_district", "lookup_subdistrict"])
-    return joined.select("person_id", "postal_code", "suburb_id",
-                         F.col("lookup_suburb").alias("suburb"),
-                         F.col("lookup_district").alias("district"),
-                         F.col("lookup_subdistrict").alias("subdistrict")).distinct()
+    return (_with_lookup_areas(records, postal_areas, cfg)
+            .select("person_id", "postal_code", "suburb_id", F.inline("areas")))
 
 
 def location_candidates(records: DataFrame, postal_areas: DataFrame,
                         cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every candidate location per person: the geocode row plus any postal fallback rows."""
-    lookup = _lookup_rows(postal_areas, cfg)
-    primary = records.select(*CANDIDATE_COLUMNS)
-    needing = records.where(F.col("district").isNull())
-    fallback = keyed_lookup(needing, lookup, match_key("postal_code"), F.col("postal_key"),
-                            ["lookup_suburb", "lookup_district", "lookup_subdistrict"]).select(
-        "person_id", "sex", "age_years", "line1", "line2", "line3", "line4", "postal_code",
-        "suburb_id", F.col("lookup_suburb").alias("suburb"),
-        F.col("lookup_district").alias("district"), F.col("lookup_subdistrict").alias("subdistrict"))
-    return union_distinct(primary, fallback)
+    """Every candidate location per person: the geocode row plus any postal fallback rows, without repeats."""
+    own = F.array(F.struct("suburb", "district", "subdistrict"))
+    all_areas = F.when(F.col("areas").isNull(), own).otherwise(F.array_distinct(F.concat(own, "areas")))
+    people = [c for c in CANDIDATE_COLUMNS if c not in ("suburb", "district", "subdistrict")]
+    return _with_lookup_areas(records, postal_areas, cfg).select(*people, F.inline(all_areas)).select(*CANDIDATE_COLUMNS)
 
 
 def best_location_from_candidates(candidates: DataFrame, hierarchy: DataFrame,

@@ -41,3 +41,12 @@ def test_learned_areas_are_hierarchy_rows_and_accurate_on_the_hold_out(spark, sf
     assert len(got) == expected_people
     acc = learn.hold_out_accuracy(predicted, resolved).first()
     assert acc.held_out_people > 0 and acc.accuracy >= 0.75
+
+
+def test_areas_are_predicted_even_if_nobody_teaches(spark):
+    schema = "person_id long, bucket string, district string, subdistrict string, line1 string, line2 string, line3 string, line4 string, postal_code string"
+    predict = lambda rows: learn.learned_subdistrict_from_address(spark.createDataFrame(rows, schema)).collect()
+    assert predict([]) == []
+    people = [(1, "outside", "Outside Province", "Outside Province", "1 Road", None, None, None, "1"), (10, "mapped", "Overberg", "Swellendam", None, None, None, None, None),
+              (2, "no_address", "x", "y", None, None, None, None, None)]
+    assert sorted(map(tuple, predict(people))) == [(1, False, "Cape Town", "Eastern"), (10, True, "Cape Town", "Eastern")]

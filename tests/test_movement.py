@@ -97,3 +97,30 @@ def test_changes_match_null_names(spark):
     after = spark.createDataFrame([("a", "b", None, "1", 5), ("a", "b", "M", "1", 3), ("a", "c", "F", "1", 1)], schema)
     assert found(movement.report_changes(before, after)) == [
         ("a", "b", "F", "1", 1, None, -1), ("a", "b", None, "1", 2, 5, 3), ("a", "c", "F", "1", None, 1, 1)]
+
+
+def test_sources_as_known_on_a_day(spark):
+    day = D(2020, 1, 31)
+    times = [(1, T(2020, 1, 31, 23, 59, 59, 999999)), (2, T(2020, 2, 1)), (3, None)]
+    src = Sources(persons=spark.createDataFrame([(1, "M", D(2010, 1, 1), day), (2, "M", D(2010, 1, 1), D(2020, 2, 1)), (3, "M", None, None)], PERSONS),
+                  deaths=spark.createDataFrame([(1, day), (2, D(2020, 2, 1)), (3, None)], DEATHS),
+                  addresses=spark.createDataFrame([(i, i, None, None, None, None, "1", 1, t) for i, t in times], ADDRESSES),
+                  geocodes=spark.createDataFrame([code(i, i, "Eastern", t) for i, t in times], GEOCODES))
+    known = movement.known_by(src, day)
+    assert found(known.persons.select("person_id", "date_of_death")) == [(1, day), (2, None), (3, None)]
+    assert [sorted(r[0] for r in df.select("person_id").collect()) for df in (known.deaths, known.addresses, known.geocodes)] == [[1, 3]] * 3
+
+
+def test_changes_between_two_published_reports(spark, tmp_path):
+    """A child born, one died and one whose geocode came after the earlier date; everyone else stays as they are."""
+    people = [(1, "M", D(2015, 1, 1), None), (2, "F", D(2015, 1, 1), None), (3, "F", D(2015, 1, 1), D(2025, 2, 10)), (4, "M", D(2025, 2, 1), None)]
+    rows = {"persons": (people, PERSONS), "deaths": ([], DEATHS), "addresses": ([], ADDRESSES), "postal_areas": ([], POSTAL_AREAS),
+            "geocodes": ([code(1, 1, "Eastern", T(2020, 1, 1)), code(2, 2, "Eastern", T(2020, 1, 1)), code(3, 2, "Western", T(2025, 2, 1)),
+                          code(4, 3, "Eastern", T(2020, 1, 1)), code(5, 4, "Eastern", T(2025, 2, 3))], GEOCODES)}
+    for name, (data, schema) in rows.items():
+        spark.createDataFrame(data, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = jobs.report_change_between_versions(spark, str(tmp_path), target=str(tmp_path / "report"))
+    detail = {(r["subdistrict"], r["sex"], r["age_years"]): (r["count_before"], r["count_after"], r["change"]) for r in got.collect()}
+    assert detail == {("Eastern", "F", "10"): (2, None, -2), ("Western", "F", "10"): (None, 1, 1), ("Eastern", "M", "0"): (None, 1, 1),
+                      ("Province Total", "F", "0 - 18"): (2, 1, -1), ("Province Total", "M", "0 - 18"): (1, 2, 1),
+                      ("Grand Total", "F", "0 - 18"): (2, 1, -1), ("Grand Total", "M", "0 - 18"): (1, 2, 1)}
