@@ -160,7 +160,7 @@ def test_nearest_vectors_reach_the_recall_of_a_full_search(spark):
     data = [(i, p.tolist(), "x") for i, p in enumerate(points)]
     data += [(2000, None, "x"), (2020, [0.0] * 24, "x"), (2040, [float("nan")] * 24, "x"), (2060, [None] * 24, "x"), (2080, [1.0], "x")]
     vectors = spark.createDataFrame(data, "vec_id long, embedding array<double>, score string")
-    got = nearest.search_nearest(vectors, F.col("vec_id") % 20 == 0, index_rows=400, query_rows=30).toPandas()
+    got = nearest.search_nearest(vectors, F.col("vec_id") % 20 == 0, cell_rows=150).toPandas()
     hits = 0
     for query, found in got.sort_values("rank").groupby("query_id"):
         scores = (points * points[query]).sum(1)
@@ -226,3 +226,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == {i for i, s in scores.items() if s < 0.3}
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_clustered_vectors_are_found_by_reading_few(spark):
+    dice = np.random.default_rng(1)
+    points = dice.standard_normal((500, 64))[dice.integers(0, 500, 50_000)] + 0.35 * dice.standard_normal((50_000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>").repartition(8)
+    got = nearest.search_nearest(vectors, F.col("vec_id") % 100 == 0).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(found["vec_id"]))
+    assert len(got) == 500 * 20 and hits >= 0.9 * len(got)
+    assert got.groupby("query_id")["n_probed"].first().mean() < 0.05 * len(points)
