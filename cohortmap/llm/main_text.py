@@ -39,12 +39,17 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 # Elements that count as sections only where their class, id or role says that they aren't content.
 GROUPS = frozenset("ul ol dl table p button".split())
 # Elements, and words in class, id or role, that mark what isn't part of an article.
-ASIDE_TAGS = frozenset("head nav footer aside form dialog button".split())
+ASIDE_TAGS = frozenset("head nav footer aside dialog button".split())
 ASIDE_NAMES = re.compile(
-    r"(?:^|[-_\s])(?<!has-)(?<!no-)(?<!with-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|commentlist|complementary"
-    r"|contentinfo|cookies?|disqus|footer|form|(?<!article-)(?<!entry-)(?<!post-)header|menu|modal|nav\w*|newsletter"
-    r"|notices?|popup|promo\w*|related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar"
-    r"|widget)(?:$|[-_\s])", re.I)
+    r"(?:^|[-_\s])(?:ads?|advert\w*|breadcrumbs?|comments?|commentlist|complementary|contentinfo|cookies?|disqus|footer|menu"
+    r"|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|search|sponsor\w*|subscribe|toolbar)(?:$|[-_\s])", re.I)
+# These often mark the same, but are also given to what stands around an article.
+BOX_TAGS = frozenset(["form"])
+BOXES = (r"(?<!has-)(?<!no-)(?<!with-)(?:banner|form|(?<!article-)(?<!entry-)(?<!post-)header|share|sharing|sidebar|social"
+         r"|(?<!elementor-)widget)")
+BOX_NAMES = re.compile(rf"(?:^|[-_\s]){BOXES}(?:$|[-_\s])", re.I)
+# A paragraph is such a box only if that is its whole class: "market-share" isn't one.
+BOX_CLASS = re.compile(rf"(?:^|\s){BOXES}(?:$|\s)", re.I)
 # Their class describes the whole page, not what stands in them.
 WHOLE = frozenset("html body main article".split())
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -88,7 +93,7 @@ def parts(page: str) -> Iterator[Part]:
                     del open_sections[last:]
             else:
                 marks = " ".join(CAMEL.sub("-", v.strip()) for _, v in ATTRIBUTE.findall(m[4] or m[7] or ""))
-                named = tag in SECTIONS or tag in ASIDE_TAGS or ASIDE_NAMES.search(marks)
+                named = tag in SECTIONS or tag in ASIDE_TAGS or ASIDE_NAMES.search(marks) or BOX_NAMES.search(marks)
                 open_sections.append((tag, f"{tag} {marks}".strip() if named else ""))
             names = tuple(name for _, name in open_sections if name)
         yield Part(tag, "", names)
@@ -96,23 +101,55 @@ def parts(page: str) -> Iterator[Part]:
         yield Part(None, page[at:], names)
 
 
-def aside_at(sections: tuple[str, ...]) -> int | None:
-    """Place of the outermost section that is known not to be content; an article's own header is."""
+def is_aside(name: str) -> bool:
+    """Whether a section is known not to be content, whatever it holds."""
+    tag, _, marks = name.partition(" ")
+    return tag in ASIDE_TAGS or tag not in WHOLE and ASIDE_NAMES.search(marks) is not None
+
+
+def is_box(name: str) -> bool:
+    """Whether a section is no content unless the article stands in it."""
+    tag, _, marks = name.partition(" ")
+    return tag in BOX_TAGS or tag not in WHOLE and (BOX_CLASS if tag == "p" else BOX_NAMES).search(marks) is not None
+
+
+def aside_at(sections: tuple[str, ...], wrappers: frozenset[str] = frozenset()) -> int | None:
+    """Place of the outermost section that isn't content. Boxes among ``wrappers`` and an article's own header are."""
     for i, name in enumerate(sections):
-        tag, _, marks = name.partition(" ")
-        if tag in ASIDE_TAGS or tag not in WHOLE and ASIDE_NAMES.search(marks):
+        if is_aside(name) or name not in wrappers and is_box(name):
             return i
-        if tag == "header" and not any(s.startswith("article") for s in sections[:i]):
+        if name.partition(" ")[0] == "header" and not any(s.startswith("article") for s in sections[:i]):
             return i
     return None
 
 
+def find_wrappers(found: list[Part]) -> frozenset[str]:
+    """Boxes that hold at least half of the words that stand in articles, as where a page's layout is named after its sidebar."""
+    total, words = 0, defaultdict(int)
+    for sections, n in word_counts(found).items():
+        article = article_at(sections)
+        if article is not None and not any(map(is_aside, sections)):
+            total += n
+            for name in set(sections[:article]):
+                words[name] += n
+    return frozenset(name for name, n in words.items() if 2 * n >= total > 0 and is_box(name))
+
+
+def word_counts(found: list[Part]) -> dict[tuple[str, ...], int]:
+    """Number of words by the sections around them."""
+    words: dict[tuple[str, ...], int] = defaultdict(int)
+    for p in found:
+        if p.tag is None:
+            words[p.sections] += len(p.text.split())
+    return words
+
+
 def article_at(sections: tuple[str, ...]) -> int | None:
     """Place of the outermost article among ``sections``."""
     return next((i for i, s in enumerate(sections) if s.partition(" ")[0] == "article"), None)
 
 
-def judge(sections: tuple[str, ...], weights: Weights, main: bool) -> tuple[bool, float, bool]:
+def judge(sections: tuple[str, ...], weights: Weights, main: bool, wrappers: frozenset[str]) -> tuple[bool, float, bool]:
     """Whether a text in ``sections`` is content, the score of its words, and whether tags there cost anything.
 
     What stands in an article is content; elsewhere the innermost section with
@@ -120,7 +157,7 @@ def judge(sections: tuple[str, ...], weights: Weights, main: bool) -> tuple[bool
     ``main``) the page's main element, boxes and tags cost nothing, so that the
     best run spans them.
     """
-    aside = aside_at(sections)
+    aside = aside_at(sections, wrappers)
     around = sections[:aside]
     article = article_at(around) is not None
     known = [weights.sections[s] for s in around if s in weights.sections]
@@ -147,8 +184,10 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html"
         seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
         for (texts,) in rows(batches):
             for page in texts:
-                for p in parts(page):
-                    article, aside = article_at(p.sections), aside_at(p.sections) is not None
+                found = list(parts(page or ""))
+                wrappers = find_wrappers(found)
+                for p in found:
+                    article, aside = article_at(p.sections), aside_at(p.sections, wrappers) is not None
                     inside = article is not None and not aside
                     if p.tag:
                         seen["tag", p.tag][inside] += 1
@@ -173,19 +212,28 @@ def learn_weights(pages: DataFrame, page_id: str = "page_id", html: str = "html"
 
 
 def main_text(page: str | None, weights: Weights) -> str:
-    """Text of the best run of ``page``: one line per block, white space inside a block as one space."""
+    """Text of the best run of ``page``: one line per block, white space inside a block as one space.
+
+    Where nothing but boxes holds text, as on a page that is one form, they are the content.
+    """
+    found = list(parts(page or ""))
+    return best_run(found, weights, find_wrappers(found)) or best_run(
+        found, weights, frozenset(name for p in found for name in p.sections if is_box(name)))
+
+
+def best_run(found: list[Part], weights: Weights, wrappers: frozenset[str]) -> str:
+    """Text of the run with the highest score."""
     best = total = 0.0
     start = first = last = 0
-    found = list(parts(page or ""))
     content: list[bool] = []
-    main = not any(p.tag == "article" and aside_at(p.sections) is None for p in found)
+    main = not any(p.tag == "article" and aside_at(p.sections, wrappers) is None for p in found)
     known: dict[tuple[str, ...], tuple[bool, float, bool]] = {}
     sections = None
     for i, p in enumerate(found):
         if p.sections is not sections:
             sections = p.sections
             if sections not in known:
-                known[sections] = judge(sections, weights, main)
+                known[sections] = judge(sections, weights, main, wrappers)
             wanted, score, costly = known[sections]
         if p.tag:
             if costly:

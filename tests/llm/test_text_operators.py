@@ -67,6 +67,22 @@ def test_class_and_role_mark_what_is_left_out(page, text):
     assert main_text.main_text(page, main_text.Weights({}, {})) == text
 
 
+ARTICLE = "<article><h1>Head</h1><p>One two three four.</p></article>"
+
+
+@pytest.mark.parametrize("before, after", [
+    ('<div class="widget Blog">', "</div>"), ('<div class="elementor-widget elementor-widget-text">', "</div>"),
+    ('<div id="wrapper" class="right-sidebar">', "</div>"), ('<form id="aspnetForm">', "</form>"), ("<article>", '<p class="market-share">Five.</p></article>'),
+])
+@pytest.mark.parametrize("marked", [True, False])
+def test_boxes_around_an_article_are_no_boxes(before, after, marked):
+    inside = ARTICLE if marked else re.sub("</?article>", "", ARTICLE)
+    menu = '<nav>Menu</nav><div class="sidebar"><article>Teaser.</article></div><div class="comments"><article>' + "<p>So many words.</p>" * 9 + "</article></div>"
+    text = main_text.main_text(f"<body>{before}{inside}<div class='share'>Share</div>{after}{menu if marked else '<nav>Menu</nav>'}</body>", main_text.Weights({}, {}))
+    assert text.startswith("Head\nOne two three four.") and "Menu" not in text and "many" not in text
+    assert not marked or "Share" not in text and "Teaser" not in text and ("Five." in text) == ("Five" in after)
+
+
 def test_sections_with_long_class_lists_find_their_weight(spark):
     long = f'<div class="{" ".join(f"pad-{i}" for i in range(60))}"><p>teaser words again</p></div>'
     pages = spark.createDataFrame([(i, "u", f"<body><article><p>Story {i}.</p></article>{long}</body>") for i in range(9)],
