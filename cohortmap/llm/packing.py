@@ -220,6 +220,11 @@ def evolve(lengths: list[int], elites: list[list[list[int]]], capacity: int, see
     return people[0][2]
 
 
+def spread(states: DataFrame, blocks: int, islands: int, a_task: int = 4) -> DataFrame:
+    """``states`` dealt to one task per ``a_task`` of them. They are small but slow, so their bytes say little about the work."""
+    return states.repartition(-(-blocks * islands // a_task), "block", "island")
+
+
 def pack_blocks(pieces: DataFrame, blocks: int, capacity: int, islands: int, epochs: int) -> DataFrame:
     """``pieces`` with ``block`` and ``bin``, packed block by block. A block is held by one task at a time."""
     fields = ["length", *(c for c in pieces.columns if c != "length")]
@@ -249,7 +254,7 @@ def pack_blocks(pieces: DataFrame, blocks: int, capacity: int, islands: int, epo
     for number in range(epochs):
         if number:
             states = states.unionByName(states.withColumn("island", (F.col("island") + 1) % islands))
-        states = saved(states.groupBy("block", "island").applyInPandas(epoch, STATE), "packing-islands")
+        states = saved(spread(states, blocks, islands).groupBy("block", "island").applyInPandas(epoch, STATE), "packing-islands")
     best = states.groupBy("block").agg(F.max_by("bins", F.struct("fitness", "island")).alias("bins"))
     return (held.join(best, "block").select("block", F.explode(F.arrays_zip("items", "bins")).alias("x"))
             .select(*(F.col(f"x.items.{c}").alias(c) for c in pieces.columns), "block", F.col("x.bins").alias("bin")))

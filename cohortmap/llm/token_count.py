@@ -1,7 +1,7 @@
 """Token counts under a unigram vocabulary, without building the tokens.
 
-Texts are split at white space (``▁`` counts as such) and each word gets a leading ``▁``. An
-Aho-Corasick automaton lists every vocabulary piece inside a word, and a
+Every blank of a text becomes ``▁``, and another one leads it. The text is cut before blanks
+and around white space that no longer piece holds. An Aho-Corasick automaton lists every vocabulary piece inside a word, and a
 dynamic programme over its end positions carries only the best score and the
 number of pieces. Ties go to the earliest start, and characters no piece covers
 cost one token per byte, as unigram tokenizers with byte fallback do.
@@ -10,6 +10,7 @@ cost one token per byte, as unigram tokenizers with byte fallback do.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from cohortmap.llm.common import rows, worker_value
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+WHITE = "\t\n\v\f\r\x85\xa0\u2028\u2029\u3000"
 
 
 def read_pieces(path: str | None = None) -> list[tuple[str, float]]:
@@ -40,6 +42,10 @@ class Counter:
     """Counts pieces of words; remembers up to ``remember`` words."""
 
     def __init__(self, pieces: list[tuple[str, float]], remember: int = 500_000):
+        longer = {c for piece, _ in pieces if len(piece) > 1 for c in piece}
+        apart = "".join(c for c in WHITE if c not in longer)
+        # Blanks with the word they lead, blanks alone, or one character that stands apart.
+        self.chunk = re.compile(rf"{SPACE}*[^{SPACE}{apart}]+|{SPACE}+|[{apart}]" if apart else rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
@@ -81,12 +87,12 @@ class Counter:
     def text(self, text: str | None) -> tuple[int, float]:
         """Number of pieces and score of a whole text."""
         known, n, total = self.known, 0, 0.0
-        for w in (text or "").replace(SPACE, " ").split():
+        for w in self.chunk.findall(SPACE + text.replace(" ", SPACE)) if text else ():
             got = known.get(w)
             if got is None:
                 if len(known) >= self.remember:
                     known.clear()
-                got = known[w] = self.word(SPACE + w)
+                got = known[w] = self.word(w)
             n += got[0]
             total += got[1]
         return n, total
@@ -96,8 +102,8 @@ def count_tokens(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  pieces: list[tuple[str, float]] | None = None) -> DataFrame:
     """Tokens of every whole text: ``doc_id``, ``n_tokens`` and ``score`` (sum over the pieces).
 
-    ``pieces`` defaults to :func:`read_pieces`. NULL, empty and blank texts
-    have no tokens; repeated rows are counted alike; an empty table gives none.
+    ``pieces`` defaults to :func:`read_pieces`; none of them may have a blank after
+    another character. NULL and empty texts have no tokens; repeated rows are counted alike; an empty table gives none.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(pieces or read_pieces())
     run = uuid.uuid4().hex

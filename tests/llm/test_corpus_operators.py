@@ -241,3 +241,13 @@ def test_clustered_vectors_are_found_by_reading_few(spark):
         hits += len(set(np.argsort(-scores)[:20]) & set(found["vec_id"]))
     assert len(got) == 500 * 20 and hits >= 0.9 * len(got)
     assert got.groupby("query_id")["n_probed"].first().mean() < 0.05 * len(points)
+
+
+def test_packing_work_grows_with_the_number_of_blocks(spark, monkeypatch):
+    tasks, saved = [], packing.saved
+    monkeypatch.setattr(packing, "saved", lambda df, name: tasks.append(df.rdd.getNumPartitions()) or saved(df, name) if name == "packing-islands" else saved(df, name))
+    pieces = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"),
+                                      (F.col("id") % 900 + 100).alias("length"), F.lit(0).cast("long").alias("ids_crc32"))
+    for blocks in (4, 40):
+        assert packing.pack_blocks(pieces, blocks, 4096, islands=2, epochs=1).count() == 3000
+    assert tasks == [2, 20]

@@ -7,7 +7,7 @@ import random
 import re
 
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers
 
 from cohortmap.llm import contamination, license_scan, main_text, packing, queries, token_count
 
@@ -113,11 +113,11 @@ def test_token_counts_equal_a_unigram_tokenizer(spark):
     # The tokenizer needs its byte pieces in the vocabulary; they get the lowest score, as unknown text does.
     vocabulary = [("<unk>", low)] + [(f"<0x{b:02X}>", low) for b in range(256)] + pieces
     plain = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
-    plain.pre_tokenizer = pre_tokenizers.Metaspace()
+    plain.normalizer = normalizers.Sequence([normalizers.Prepend("▁"), normalizers.Replace(" ", "▁")])
     dice = random.Random(1)
-    texts = ["".join(dice.choice("aabcdeimnorst  éß中\U0001F600\x02.,1") for _ in range(60)) for _ in range(300)] + [None, "", "  ", "ab " * 50000]
+    texts = ["".join(dice.choice("aabcdeimnorst  \n\t\r\u00a0▁éß中\U0001F600\x02.,1") for _ in range(60)) for _ in range(300)] + [None, "", " ", "  ", "\n", "a\n\n  b\t\tc ", "    def f():\n        return 1\n", "ab " * 50000]
     got = {r["doc_id"]: r["n_tokens"] for r in token_count.count_tokens(odd_docs(spark, *texts)).collect()}
-    assert [got[i] for i in range(len(texts))] == [len(plain.encode(" ".join((t or "").split())).ids) for t in texts]
+    assert [got[i] for i in range(len(texts))] == [len(plain.encode(t or "").ids) for t in texts]
 
 
 def test_ties_go_to_the_earliest_start():
