@@ -3,8 +3,9 @@
 Hosts whose pages the rules allow are trusted seeds, hosts whose pages they
 block are distrusted seeds. Personalised PageRank carries trust along links (a
 trusted host vouches for what it links to); distrust runs against them (who
-links to a blocked host is suspect). A host whose distrust exceeds its trust
-by the threshold is blocked where no rule speaks.
+links to a blocked host is suspect). Where no rule speaks, a host is judged by
+what its links bring it: it is blocked when that is more distrust than trust, and clearly
+more than nearly all allowed hosts get. A rule for some of its pages says nothing about the others.
 """
 
 from __future__ import annotations
@@ -96,15 +97,26 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     return ranks
 
 
+def received(ranks: DataFrame, seeds: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
+    """``host``, ``trust`` and ``distrust``: what reaches each host over links, without what it keeps of its own start."""
+    sources = edges.select("kind", F.col("src").alias("host")).distinct().withColumn("links", F.lit(True))
+    own = (seeds.join(sources, ["kind", "host"], "left")
+           .select("kind", "host", F.when(F.col("links"), F.col("mass") * (1 - damping)).otherwise(F.col("mass")).alias("own")))
+    # The margin covers what rounding adds.
+    gained = F.when(F.col("mass") > 1.000001 * F.coalesce("own", F.lit(0.0)), F.col("mass") - F.coalesce("own", F.lit(0.0))).otherwise(0.0)
+    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, gained)), F.lit(0.0)).alias(kind)
+    return ranks.join(own, ["kind", "host"], "left").groupBy("host").agg(of("trust"), of("distrust"))
+
+
 def filter_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
-                rules: list[Rule] = RULES, links: DataFrame | None = None, threshold: float = 0.0) -> DataFrame:
+                rules: list[Rule] = RULES, links: DataFrame | None = None, wrongly_blocked: float = 0.01) -> DataFrame:
     """Judge the address of every page.
 
     ``links`` (``src``, ``dst``, ``weight``) replaces the links found in
     ``html``. Returns ``page_id``, ``host``, ``path``, ``rule`` (the longest
     fitting rule or NULL), ``verdict``, ``trust`` and ``distrust``. Where no
-    rule fits, a host is blocked when its distrust exceeds its trust by more
-    than ``threshold``. NULL or malformed addresses have an empty host and path
+    rule fits, a host is blocked when its distrust exceeds its trust by more than
+    it does for all but the share ``wrongly_blocked`` of the allowed hosts. NULL or malformed addresses have an empty host and path
     and are allowed; repeated pages are judged alike; an empty table gives no rows.
     """
     host, path = url_host(F.col(url)), url_path(F.col(url))
@@ -127,8 +139,10 @@ def filter_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", ht
     edges = saved(both.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("weight") / F.col("out")).alias("share")),
                   "host-edges")
 
-    mass = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0))
-    ranks = propagate(edges, seeds).groupBy("host").agg(mass("trust").alias("trust"), mass("distrust").alias("distrust"))
-    of_host = F.when(F.col("distrust") - F.col("trust") > threshold, "block").otherwise("allow")
+    ranks = saved(received(propagate(edges, seeds), seeds, edges), "host-trust")
+    excess = F.col("distrust") - F.col("trust")
+    allowed = seeds.where("kind = 'trust'").select("host").join(ranks, "host")
+    threshold = max(0.0, allowed.agg(F.percentile_approx(excess, 1 - wrongly_blocked, 10_000)).first()[0] or 0.0)
+    of_host = F.when(excess > threshold, "block").otherwise("allow")
     return (judged.join(ranks, "host", "left").na.fill(0.0, ["trust", "distrust"])
             .select("page_id", "host", "path", "rule", F.coalesce("ruled", of_host).alias("verdict"), "trust", "distrust"))

@@ -97,6 +97,32 @@ def test_links_without_a_scheme_lead_to_other_hosts(spark):
     assert {(r["src"], r["dst"]) for r in links.collect()} == {("a.com", "b.org"), ("a.com", "d.org")}
 
 
+def test_trust_finds_bad_hosts_and_leaves_good_ones(spark):
+    """2,000 good and 200 bad hosts; one in five is ruled. Bad hosts link to each other and, as a cover, to good ones; a few good ones link to bad."""
+    dice = random.Random(12)
+    names = [f"h{i}.{'other' if i % 5 else 'good' if i < 2000 else 'bad'}.org" for i in range(2200)]
+    bad = set(names[2000:])
+    links = []
+    for i, name in enumerate(names):
+        for _ in range(12):
+            to_bad = dice.random() < (0.6 if name in bad else 0.01)
+            links.append((name, names[2000 + dice.randrange(200) if to_bad else dice.randrange(2000)], 1))
+    ruled = names[::5]
+    rules = [url_filter.Rule("allow", "good.org", "/ruled/"), url_filter.Rule("block", "bad.org", "/ruled/")]
+    pages = [(i, f"http://{n}/ruled/x", "") for i, n in enumerate(ruled)] + [(5000 + i, f"http://{n}/x", "") for i, n in enumerate(names)]
+    got = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules=rules,
+                                 links=spark.createDataFrame([x for x in links if x[0] != x[1]], "src string, dst string, weight long")).collect()
+    assert all((r["verdict"] == "block") == (r["host"] in bad) for r in got if r["rule"])
+    judged = {r["host"]: r["verdict"] == "block" for r in got if not r["rule"]}
+    assert sum(judged[n] for n in bad) >= 0.9 * len(bad)
+    assert sum(judged[n] for n in judged if n not in bad) <= 0.02 * 2000
+
+
+def test_a_rule_for_some_pages_does_not_condemn_their_host(spark):
+    pages = spark.createDataFrame([(1, "http://a.net/es/x", ""), (2, "http://a.net/x", "")], "page_id long, url string, html string")
+    assert {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages).collect()} == {1: "block", 2: "allow"}
+
+
 def test_crossover_keeps_every_document_once_and_bins_within_capacity():
     lengths = [DICE.randint(20, 70) for _ in range(200)]
     first, second = (packing.best_fit(lengths, DICE.sample(range(200), 200), [], 100) for _ in range(2))
