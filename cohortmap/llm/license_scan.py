@@ -1,11 +1,11 @@
 """Licence notices in texts, found through a positional index of rare words.
 
-Every notice template is stored as words with positions. A text's rarest
-licence words (highest inverse document frequency over the whole corpus) are
-looked up first; each posting proposes the place where the template would
-start, the other words of the template vote on that place by their relative
-position, and a place counts only when the template's mandatory key phrase
-stands there word for word.
+Every template, a phrase, a notice or a whole licence, is stored as words with positions, and
+its rarest words (highest inverse document frequency over the whole corpus)
+are indexed. A text's licence words are looked up from the rarest on; each
+posting votes for the place where its template would start. Where enough
+votes agree, the template is laid over the text, with room for a few added or missing
+words, and counts if its mandatory key phrase stands there word for word.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmap.llm.common import rows
+from cohortmap.llm.license_texts import WHOLE_TEXTS
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -62,6 +63,10 @@ NOTICES = [
              "free and unencumbered software"),
 ]
 
+LICENCES = [Template(label, text, key) for label, text, key in WHOLE_TEXTS]
+# Words that may be added or missing before a template is out of step.
+DRIFT = 3
+
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
           "score double")
 
@@ -95,45 +100,100 @@ def word_idf(docs: DataFrame, text: str, vocabulary: Iterable[bytes]) -> dict[by
     return {w: math.log((total + 1) / (found.get(w, 0) + 1)) + 1e-6 for w in wanted}
 
 
+class Entry(NamedTuple):
+    """A template as words: where its key phrase stands, the words' weights, and the votes that make a place worth a look."""
+
+    label: str
+    is_base: bool
+    words: list[bytes]
+    at: int
+    key: list[bytes]
+    weights: list[float]
+    votes: float
+
+
 class Index:
-    """Postings of each template's rarest key-phrase word, and the weights of all template words."""
+    """Postings of the templates' rarest words.
+
+    Words are left out while what stays indexed is so much that a template that agrees by the share ``least``
+    must get votes for half of that share. Base phrases have to stand word for word, so one word finds them.
+    """
 
     def __init__(self, phrases: list[Template], notices: list[Template], idf: dict[bytes, float], least: float):
-        self.least = least
-        self.templates = []
+        self.least, self.idf = least, idf
+        self.entries: list[Entry] = []
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, t in enumerate([*phrases, *notices]):
-            words, key = t.text.encode().split(), t.key.encode().split()
+            words, key = words_of(t.text), words_of(t.key)
+            weights = [idf[w] for w in words]
             at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-            rare = max(range(len(key)), key=lambda i: (idf[key[i]], -i))
-            self.postings[key[rare]].append((number, at + rare))
-            self.templates.append((t.label, number < len(phrases), words, at, key, [idf[w] for w in words]))
+            rare = sorted(range(len(words)), key=lambda i: (-weights[i], i))
+            is_base, left, total = number < len(phrases), sum(weights), sum(weights)
+            for i in rare:
+                self.postings[words[i]].append((number, i))
+                left -= weights[i]
+                if is_base or left < least * total / 2:
+                    break
+            self.entries.append(Entry(t.label, is_base, words, at, key, weights, 0.0 if is_base else least * total - left))
+
+    def agreement(self, words: list[bytes], start: int, entry: Entry) -> float:
+        """Share of the template's weight that stands in ``words`` from ``start`` on, in step or after a small shift."""
+        found, template, shift = 0.0, entry.words, start
+        for q, word in enumerate(template):
+            for drift in (0, 1, -1, 2, -2, 3, -3)[:1 + 2 * DRIFT]:
+                i = q + shift + drift
+                if 0 <= i < len(words) and words[i] == word and (not drift or words[i:i + 2] == template[q:q + 2]):
+                    found, shift = found + entry.weights[q], shift + drift
+                    break
+        return found / sum(entry.weights)
+
+    def places(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Templates and the starts that enough of the text's licence words vote for."""
+        seen: dict[bytes, list[int]] = defaultdict(list)
+        for i, w in enumerate(words):
+            if w in self.postings:
+                seen[w].append(i)
+        votes: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
+        for w in sorted(seen, key=lambda w: (-self.idf[w], w)):
+            for number, offset in self.postings[w]:
+                for i in seen[w]:
+                    votes[number][i - offset] += self.idf[w]
+        for number, starts in votes.items():
+            entry = self.entries[number]
+            if entry.is_base:
+                yield from ((number, start) for start in starts)
+                continue
+            last = -math.inf
+            for start in sorted(starts):
+                near = range(start, start + DRIFT + 1)  # added or missing words split the votes between neighbours
+                if start > last + DRIFT and sum(starts.get(s, 0.0) for s in near) >= entry.votes * (1 - 1e-9):
+                    last = start
+                    yield number, max(near, key=lambda s: (starts.get(s, 0.0), -s))
 
     def scan(self, text: str | None) -> tuple:
         """The result columns for one text."""
         words = words_of(text)
-        postings, base, labels, starts, score = self.postings, set(), set(), [], 0.0
-        for i in [i for i, w in enumerate(words) if w in postings]:
-            for number, offset in postings[words[i]]:
-                label, is_base, template, at, key, weights = self.templates[number]
-                start = i - offset
-                if start + at < 0 or words[start + at:start + at + len(key)] != key:
-                    continue
-                agree = sum(w for q, w in enumerate(weights)
-                            if 0 <= start + q < len(words) and words[start + q] == template[q]) / sum(weights)
-                if agree < self.least:
-                    continue
-                labels.add(label)
-                score = max(score, agree)
-                if is_base:
-                    base.add(label)
-                    starts.append(start)
+        base, labels, starts, score = set(), set(), [], 0.0
+        for number, start in self.places(words):
+            entry = self.entries[number]
+            room = 0 if entry.is_base else 2 * DRIFT
+            at = start + entry.at
+            if not any(words[i:i + len(entry.key)] == entry.key for i in range(max(0, at - room), at + room + 1)):
+                continue
+            agree = 1.0 if entry.is_base else self.agreement(words, start, entry)
+            if agree < self.least:
+                continue
+            labels.add(entry.label)
+            score = max(score, agree)
+            if entry.is_base:
+                base.add(entry.label)
+                starts.append(start)
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
                 ",".join(sorted(base)), ",".join(sorted(labels)), min(score, 1.0))
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases: list[Template] = PHRASES,
-                  notices: list[Template] = NOTICES, least: float = 0.6) -> DataFrame:
+                  notices: list[Template] = [*NOTICES, *LICENCES], least: float = 0.6) -> DataFrame:
     """Licence phrases and notices of every row of ``docs``, one result row each.
 
     ``least`` is the share of a template's word weight that must agree by
@@ -144,7 +204,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     words and no labels; repeated rows give repeated results; an empty table
     gives none.
     """
-    vocabulary = {w for t in [*phrases, *notices] for w in t.text.encode().split()}
+    vocabulary = {w for t in [*phrases, *notices] for w in words_of(t.text)}
     index = Index(phrases, notices, word_idf(docs, text, vocabulary), least)
     kept = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = kept.schema["doc_id"].dataType.simpleString()

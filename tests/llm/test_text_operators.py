@@ -9,7 +9,7 @@ import re
 import pytest
 from tokenizers import Tokenizer, models, normalizers
 
-from cohortmap.llm import contamination, license_scan, main_text, packing, queries, token_count
+from cohortmap.llm import contamination, license_scan, license_texts, main_text, packing, queries, token_count
 
 ODD = "doc_id long, text string, score string, id long, size string, n_words int"
 
@@ -35,6 +35,30 @@ def test_licence_places_equal_a_plain_search(spark):
     assert found[4]["score"] == 0.0
 
 
+def test_whole_licences_are_found_with_changed_words(spark):
+    dice = random.Random(7)
+    texts, want = [], []
+    for label, text, key in license_texts.WHOLE_TEXTS:
+        words = re.findall(r"[A-Za-z0-9]+", text)
+        plain = " ".join(words).lower()
+        fixed = len(plain[:plain.index(key)].split())
+        for kind in ("same", "replaced", "added", "missing", "key gone"):
+            own = list(words)
+            for at in sorted(dice.sample([i for i in range(2, len(words)) if not fixed <= i < fixed + len(key.split())], 5), reverse=True):
+                own[at:at + 1] = {"replaced": ["zebra"], "added": [own[at], "zebra"], "missing": []}.get(kind, [own[at]])
+            if kind == "key gone":
+                own[fixed + 1] = "zebra"
+            texts.append("Some code of ours. " * 30 + " ".join(own) + " print it")
+            want.append((label, kind))
+    found = {r["doc_id"]: r for r in license_scan.scan_licenses(odd_docs(spark, *texts, "free software without warranty of any kind " * 50)).collect()}
+    for i, (label, kind) in enumerate(want):
+        if kind == "key gone":
+            assert label != "zlib" or found[i]["labels"] == ""  # the others' shorter notices are still whole
+        else:
+            assert label in found[i]["labels"].split(",") and found[i]["score"] > (0.99 if kind == "same" else 0.7), (label, kind, found[i])
+    assert found[len(want)]["labels"] == ""
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="ad">Buy now</div>
 <article><header><h1>Head &amp; line</h1></header><p>One <b>bo</b>ld<br>word.<p>Second
