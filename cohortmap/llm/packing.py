@@ -31,13 +31,14 @@ from cohortmap.llm.common import Numbers, grown, rows, saved, worker_value
 
 CONTROL = re.compile(r"[\x1c-\x1f]")
 NOT_SPACE = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+MARKS = {".": 1, ",": 2}
 PIECE = "piece int, start long, length long, ids_crc32 long"
 STATE = "block long, island int, lengths array<int>, bins array<int>, fitness double"
 
 
 def is_plain(word: str) -> bool:
     """Whether a word has only letters that are composed already and have one lower-case form."""
-    return word.isalpha() and max(word) <= "\u024f" and "\u0130" not in word
+    return word.isalpha() and (word.isascii() or max(word) <= "\u024f" and "\u0130" not in word)
 
 
 class Encoder:
@@ -70,7 +71,7 @@ class Encoder:
         """Ids of new stems. Those of letters alone are encoded many at a time and told apart by their last tokens."""
         new, self.stems.new = self.stems.new, []
         number = len(self.stems) - len(new)
-        letters = [is_plain(w) for w in new]
+        letters = [w.isalpha() and (w.isascii() or is_plain(w)) for w in new]  # most need no call
         plain = [w for w, ok in zip(new, letters) if ok]
         other = [w for w, ok in zip(new, letters) if not ok]
         texts = [*(" ".join(plain[at:at + 200]) for at in range(0, len(plain), 200)), *other]
@@ -92,10 +93,14 @@ class Encoder:
         new, self.words.new = self.words.new, []
         stems, marks = [], []
         for w in new:
-            stem, mark = (w[:-1], 1 if w[-1] == "." else 2) if w[-1] in ".," else (w, 0)
-            plain = is_plain(stem)
-            stems.append(stem.lower() if plain else w)
-            marks.append(mark if plain else 0)
+            mark = MARKS.get(w[-1], 0)
+            stem = w[:-1] if mark else w
+            if stem.isalpha() and (stem.isascii() or is_plain(stem)):
+                stems.append(stem.lower())
+                marks.append(mark)
+            else:
+                stems.append(w)
+                marks.append(0)
         self.parts = grown(self.parts, len(self.words))
         self.parts[len(self.words) - len(new):len(self.words)] = np.stack([self.stems.of(stems), marks], 1)
         if self.stems.new:
@@ -140,7 +145,7 @@ def tokenize_pieces(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             owner, found = [], []
             texts = (t for (texts,) in rows(iter([batch.select(["text"])])) for t in encoder.encode(texts))
             for row, ids in enumerate(texts):
-                whole = np.append(ids, end_id).astype("<u4")
+                whole = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
                 for piece, start in enumerate(range(0, len(whole), capacity)):
                     part = whole[start:start + capacity]
                     owner.append(row)
