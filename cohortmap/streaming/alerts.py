@@ -1,13 +1,15 @@
 """Alerts for addresses that the geocoder has not dealt with in time, kept current while rows arrive.
 
-Three tables live under one folder, all by address_id but the last:
+Four tables live under one folder:
 
+- ``geocoded``: the usable geocodes and the addresses that geocodes were made from, by geocode_id,
 - ``progress``: each watched address and when it was first geocoded,
 - ``alerts``: the addresses that are overdue now,
 - ``clock``: the latest load time seen, which stands for the present.
 
-A batch looks at the addresses it touches and at those that fall due as the
-clock moves on. The clock is written last, so a batch that is repeated after a
+The tables hold all that later batches need, so the stream itself keeps no state
+in memory, however many rows have arrived. A batch looks at the addresses it
+touches and at those that fall due as the clock moves on. The clock is written last, so a batch that is repeated after a
 stop does all of its work again and ends with the same tables.
 """
 
@@ -20,53 +22,54 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortmap.sources.schemas import ADDRESSES
+from cohortmap.sources.schemas import ADDRESSES, GEOCODE_SOURCES
 from cohortmap.sources.sinks import read_published, refresh_table
-from cohortmap.streaming.merge import current_or_empty, current_rows, upsert
+from cohortmap.streaming.merge import FRESH, current_or_empty, fold, upsert
 from cohortmap.streaming.streams import read_arrivals, run_changes
 
 PROGRESS = T.StructType([ADDRESSES["address_id"], ADDRESSES["person_id"], ADDRESSES["added_at"],
-                         T.StructField("due_at", T.TimestampNTZType()), T.StructField("dealt_at", T.TimestampNTZType())])
+                         T.StructField("due_at", T.TimestampNTZType()), T.StructField("dealt_at", T.TimestampNTZType()),
+                         T.StructField(FRESH, T.BooleanType())])
+GEOCODED = T.StructType([GEOCODE_SOURCES["geocode_id"], GEOCODE_SOURCES["address_id"], PROGRESS["dealt_at"], PROGRESS[FRESH]])
 ALERTS = T.StructType(PROGRESS.fields[:4])
 CLOCK = T.StructType([T.StructField("latest", T.TimestampNTZType())])
 # A geocode without a load time counts as made before every other.
 EARLIEST = _dt.datetime(1, 1, 1)
 
 
-def changed_records(addresses: DataFrame, geocodes: DataFrame, geocode_sources: DataFrame) -> DataFrame:
-    """One row per address and per geocode, with the addresses that a geocode was made from; order and copies don't matter."""
+def arrived_records(addresses: DataFrame, geocodes: DataFrame, geocode_sources: DataFrame) -> DataFrame:
+    """Rows of the three tables in one shape: a watched address, a usable geocode, a link between two, or just a load time."""
     usable = F.col("district").isNotNull() | F.col("postal_code").isNotNull()
     watched = (F.col("is_active") == 1) & F.col("postal_code").isNotNull() & F.col("added_at").isNotNull()
-    rows = (addresses.select(F.lit("address").alias("kind"), F.col("address_id").alias("id"), "added_at", F.when(watched, F.col("person_id")).alias("person_id"))
-            .unionByName(geocodes.select(F.lit("geocode").alias("kind"), F.col("geocode_id").alias("id"), "added_at",
-                                         F.when(usable, F.coalesce("added_at", F.lit(EARLIEST).cast("timestamp_ntz"))).alias("dealt_at")), allowMissingColumns=True)
-            .unionByName(geocode_sources.select(F.lit("geocode").alias("kind"), F.col("geocode_id").alias("id"), "address_id"), allowMissingColumns=True))
-    return rows.groupBy("kind", "id").agg(F.max("added_at").alias("added_at"), F.max("person_id").alias("person_id"),
-                                          F.min("dealt_at").alias("dealt_at"), F.collect_set("address_id").alias("made_from"))
-
-
-def apply_changes(spark: SparkSession, root: str, changed: DataFrame, days: int) -> None:
-    """Bring the three tables up to date with ``changed`` records, which are read several times."""
-    progress, alerts, clock = (f"{root}/{name}" for name in ("progress", "alerts", "clock"))
-    watched = changed.where("kind = 'address' AND person_id IS NOT NULL").select(F.col("id").alias("address_id"), "person_id", "added_at")
-    dealt = changed.where("dealt_at IS NOT NULL").select(F.explode("made_from").alias("address_id"), "dealt_at")
-    news = watched.unionByName(dealt, allowMissingColumns=True)
-    touched = news.select("address_id").distinct()
-    known = current_rows(spark, progress, PROGRESS, touched, "address_id").drop("due_at").unionByName(news, allowMissingColumns=True)
-    merged = known.groupBy("address_id").agg(F.max("person_id").alias("person_id"), F.max("added_at").alias("added_at"), F.min("dealt_at").alias("dealt_at"))
-    now_known = upsert(spark, progress, PROGRESS, touched, merged.withColumn("due_at", F.col("added_at") + F.make_dt_interval(F.lit(days))), "address_id")
+    return (addresses.select("address_id", "added_at", F.when(watched, F.col("person_id")).alias("person_id"))
+            .unionByName(geocodes.select("geocode_id", "added_at", F.when(usable, F.coalesce("added_at", F.lit(EARLIEST).cast("timestamp_ntz"))).alias("dealt_at")),
+                         allowMissingColumns=True)
+            .unionByName(geocode_sources.select("geocode_id", "address_id"), allowMissingColumns=True))
+
+
+def apply_changes(spark: SparkSession, root: str, arrived: DataFrame, days: int) -> None:
+    """Bring the tables up to date with ``arrived`` records, which are read several times."""
+    geocoded, progress, alerts, clock = (f"{root}/{name}" for name in ("geocoded", "progress", "alerts", "clock"))
+    made = arrived.where("geocode_id IS NOT NULL AND (address_id IS NOT NULL OR dealt_at IS NOT NULL)").select(*GEOCODED.fieldNames()[:3])
+    known = fold(spark, geocoded, GEOCODED, made, "geocode_id", [F.min("dealt_at").alias("dealt_at")], ["address_id"])
+    # A link or its geocode may come first; the pair counts when the second one arrives.
+    links = known.where("address_id IS NOT NULL").select("geocode_id", "address_id", F.col(FRESH).alias("fresh_link"))
+    dealt = (known.where("address_id IS NULL").select("geocode_id", "dealt_at", FRESH).join(links, "geocode_id")
+             .where(F.col(FRESH) | F.col("fresh_link")).select("address_id", "dealt_at"))
+    watched = arrived.where("person_id IS NOT NULL").select("address_id", "person_id", "added_at", (F.col("added_at") + F.make_dt_interval(F.lit(days))).alias("due_at"))
+    now_known = fold(spark, progress, PROGRESS, watched.unionByName(dealt, allowMissingColumns=True), "address_id",
+                     [F.max(c).alias(c) for c in ("person_id", "added_at", "due_at")] + [F.min("dealt_at").alias("dealt_at")])
 
     before = current_or_empty(spark, clock, CLOCK).first()
     before = before["latest"] if before else None
-    latest = max(filter(None, [before, changed.agg(F.max("added_at")).first()[0]]), default=None)
+    latest = max(filter(None, [before, arrived.agg(F.max("added_at")).first()[0]]), default=None)
     time = lambda t: F.lit(t).cast("timestamp_ntz")
     falls_due = F.col("due_at") <= time(latest)
     if before is not None:
         falls_due &= F.col("due_at") > time(before)
-    looked_at = now_known.where(falls_due).select("address_id").unionByName(touched).distinct()
+    looked_at = now_known.where(F.col(FRESH) | falls_due)
     overdue = (F.col("due_at") <= time(latest)) & (F.col("dealt_at").isNull() | (F.col("dealt_at") > F.col("due_at")))
-    found = now_known.where(overdue).join(looked_at, "address_id", "left_semi").select(*ALERTS.fieldNames())
-    upsert(spark, alerts, ALERTS, looked_at, found, "address_id")
+    upsert(spark, alerts, ALERTS, looked_at.select("address_id"), looked_at.where(overdue).select(*ALERTS.fieldNames()), "address_id")
     refresh_table(spark.createDataFrame([(latest,)], CLOCK), clock)
 
 
@@ -78,7 +81,7 @@ def overdue_geocode_alerts(spark: SparkSession, folders: dict[str, str], target:
     is dealt with by a usable geocode that was made from it until then. Late
     rows raise or withdraw alerts.
     """
-    records = changed_records(**read_arrivals(spark, folders, files_per_batch))
+    records = arrived_records(**read_arrivals(spark, folders, files_per_batch))
     return run_changes(spark, records, checkpoint, lambda batch, _: apply_changes(spark, target, batch, days))
 
 

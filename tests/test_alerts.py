@@ -31,6 +31,8 @@ def test_alerts_come_and_go(spark, tmp_path, monkeypatch):
     def after():
         query = alerts.overdue_geocode_alerts(spark, folders, target, str(tmp_path / "checkpoint"))
         query.awaitTermination()
+        # Waiting rows are in the tables, not in the memory of a stateful stream, which many rows would fill.
+        assert all(not progress["stateOperators"] for progress in query.recentProgress)
         found = alerts.read_alerts(spark, target).collect()
         assert all(r["due_at"] == r["added_at"] + dt.timedelta(30) and r["person_id"] == r["address_id"] + 100 for r in found)
         return sorted(r["address_id"] for r in found)
