@@ -45,6 +45,12 @@ def test_components_of_any_shape(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_gather_nothing_in_the_driver(spark):
+    found = connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b"))
+    assert {r["component"] for r in found.collect()} == {0}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("name", ["sf0001", "odd"])
 def test_people_who_shared_an_address(spark, request, name):
     folder = request.getfixturevalue(name)
