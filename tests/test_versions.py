@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortmap import jobs
 from cohortmap.plans import learn, publish
 from cohortmap.sources import current_version, load_sources, read_published, sinks
-from cohortmap.streaming import incremental
+from cohortmap.streaming import incremental, merge
 from cohortmap.streaming.merge import upsert
 
 
@@ -142,3 +142,23 @@ def test_a_change_rewrites_only_the_parts_it_touches(spark, monkeypatch):
     for _ in range(4):  # superseded parts go, the stopped one stays
         upsert(spark, target, schema, one, one)
     assert len(part_files(target)) == 4 and read_published(spark, target, schema).count() == 1
+
+
+def shuffles(spark, monkeypatch, change):
+    """How often the rows that ``change`` writes into the parts of a table are shuffled."""
+    plans = []
+    original = merge.replace_parts
+    with monkeypatch.context() as m:
+        m.setattr(merge, "replace_parts", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or original(df, *a))
+        change()
+    return [sum("Exchange" in line for line in plan.splitlines()) for plan in plans]
+
+
+def test_merged_rows_are_shuffled_once(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="merged-")
+    people = spark.createDataFrame([(i, "first") for i in range(100)] + [(None, "nobody")], "person_id long, name string")
+    change = spark.createDataFrame([(7, "second"), (200, "second")], people.schema)
+    upsert(spark, target, people.schema, people, people)
+    assert shuffles(spark, monkeypatch, lambda: upsert(spark, target, people.schema, change.unionByName(people.where("person_id = 8")), change)) == [1]
+    found = {r["person_id"]: r["name"] for r in read_published(spark, target, people.schema).collect()}
+    assert found == {None: "nobody", 200: "second"} | {i: "second" if i == 7 else "first" for i in range(100) if i != 8}
