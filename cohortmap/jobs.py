@@ -451,7 +451,7 @@ def subdistrict_projection(spark: SparkSession, folder: str, base=_dt.date(2019,
 def unusual_report_changes(spark: SparkSession, folder: str, dates=None) -> DataFrame:
     """Steady periods of each area's child population over the report dates (default: month ends since 2015)."""
     days = cohort.distinct_dates(dates or changes.month_ends())
-    return changes.unusual_report_changes(publish.located_over_dates(_sources(spark, folder), days), days)
+    return changes.unusual_report_changes(publish.located_over_dates(_sources(spark, folder), days, ends_only=True), days)
 
 
 def paired_geocode_shift(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:

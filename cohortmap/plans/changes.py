@@ -51,7 +51,7 @@ def unusual_report_changes(placed: DataFrame, dates: list[_dt.date]) -> DataFram
     """The steady periods of every area's number of children over the report ``dates``.
 
     ``placed`` has district, subdistrict and ``cohort_dates``, the dates on which
-    a person counts. These follow each other, so each person only adds one
+    a person counts, or just the first and last. These follow each other, so each person only adds one
     on the first and takes one away after the last. One date alone has no changes.
     """
     days = sorted(set(dates))

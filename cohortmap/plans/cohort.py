@@ -124,28 +124,29 @@ def distinct_dates(dates) -> list[_dt.date]:
     return list(dict.fromkeys(d if isinstance(d, _dt.date) else _dt.date.fromisoformat(d) for d in dates))
 
 
-def cohort_over_dates(persons: DataFrame, deaths: DataFrame, dates, ages: tuple[int, int] = COHORT_AGES) -> DataFrame:
+def cohort_over_dates(persons: DataFrame, deaths: DataFrame, dates, ages: tuple[int, int] = COHORT_AGES,
+                      ends_only: bool = False) -> DataFrame:
     """Living people with, per person, the report dates on which they are in the age range.
 
     One row per person in the cohort on at least one date: person_id, sex
-    (recoded) and ``cohort_dates``, an array of struct(as_of, age_years).
-    Deaths are used whole, whatever the date. Each person is read once; the
-    dates are a literal array, so no join or shuffle multiplies the persons.
+    (recoded) and ``cohort_dates``, an array of struct(as_of, age_years), with
+    ``ends_only`` just the earliest and the latest. Deaths are used whole, whatever
+    the date. Ages are worked out once per birth date, of which there are at
+    most as many as days in the age range, and no join multiplies the persons.
     """
     lo, hi = ages
     dates = distinct_dates(dates)
     if not dates:
         raise ValueError("at least one report date is needed")
-    days = [F.lit(d) for d in dates]
     born = F.col("date_of_birth").between(F.add_months(F.lit(min(dates)), -12 * (hi + 2)),
                                           F.add_months(F.lit(max(dates)), 12 * max(0, -lo)))
-    dob = F.col("date_of_birth")
-    per_date = F.filter(
-        F.array(*[F.struct(d.alias("as_of"), age_in_years(dob, d).alias("age_years")) for d in days]),
-        lambda s: s["age_years"].between(lo, hi))
+    counted = F.struct("as_of", "age_years")
+    births = (persons.where(born).select("date_of_birth").distinct()
+              .select("date_of_birth", F.explode(F.array(*map(F.lit, dates))).alias("as_of"))
+              .withColumn("age_years", age_in_years(F.col("date_of_birth"), F.col("as_of"))).where(F.col("age_years").between(lo, hi))
+              .groupBy("date_of_birth").agg((F.array(F.min(counted), F.max(counted)) if ends_only else F.collect_list(counted)).alias("cohort_dates")))
     living = (persons
               .where(F.col("person_id").isNotNull() & born & F.col("date_of_death").isNull())
-              .select("person_id", "sex", per_date.alias("cohort_dates"))
-              .where(F.size("cohort_dates") > 0))
+              .join(F.broadcast(births), "date_of_birth").select("person_id", "sex", "cohort_dates"))
     return (living.join(dead_by_register(deaths), "person_id", "left_anti")
             .select("person_id", recode_sex("sex").alias("sex"), "cohort_dates"))

@@ -160,9 +160,9 @@ def default_backfill_dates() -> list[_dt.date]:
 BACKFILL_SCHEMA = T.StructType([T.StructField("as_of", T.DateType()), *REPORT.fields])
 
 
-def located_over_dates(src: Sources, dates: list[_dt.date], cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """People in the cohort on any of ``dates``, with these dates and their one location."""
-    people = cohort.cohort_over_dates(src.persons, src.deaths, dates, cfg.ages)
+def located_over_dates(src: Sources, dates: list[_dt.date], cfg: PipelineConfig = DEFAULT_CONFIG, ends_only: bool = False) -> DataFrame:
+    """People in the cohort on any of ``dates``, with these dates (or the first and last) and their one location."""
+    people = cohort.cohort_over_dates(src.persons, src.deaths, dates, cfg.ages, ends_only)
     records = history.cohort_latest_records(people, src.addresses, src.geocodes)
     best = locations.best_location_per_person(records, src.postal_areas, area_hierarchy(src.persons.sparkSession), cfg)
     return locations.resolve_buckets(best, cfg)

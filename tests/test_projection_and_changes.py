@@ -12,6 +12,7 @@ import numpy as np
 
 from cohortmap import jobs
 from cohortmap.plans.changes import month_ends, steady_runs, unusual_report_changes
+from cohortmap.plans.cohort import cohort_over_dates
 from cohortmap.plans.projection import project, subdistrict_projection
 
 DICE = random.Random(9)
@@ -50,6 +51,16 @@ def test_a_planted_shift_is_found_and_steady_areas_have_one_period(spark):
     assert unusual_report_changes(placed, days[:1]).count() == 0
 
 
+def test_only_the_first_and_last_date_travel_with_each_person(spark):
+    days = month_ends(D(2015, 1, 1), D(2024, 12, 31))
+    persons = spark.createDataFrame([(i, "F", D(1996, 2, 29) + dt.timedelta(days=97 * i), None) for i in range(100)] + [(100, "M", None, None)],
+                                    "person_id long, sex string, date_of_birth date, date_of_death date")
+    deaths = spark.createDataFrame([(5, D(2020, 1, 1))], "person_id long, date_of_death date")
+    every, ends = ({r["person_id"]: r["cohort_dates"] for r in cohort_over_dates(persons, deaths, days, ends_only=only).collect()} for only in (False, True))
+    assert 5 not in every and 50 in every
+    assert ends == {person: [min(found), max(found)] for person, found in every.items()}
+
+
 def test_periods_match_the_backfilled_report(spark, sf0001, tmp_path):
     days = month_ends(D(2023, 1, 1), D(2024, 6, 30))
     report = jobs.report_backfill_as_of(spark, sf0001, str(tmp_path / "backfill"), days).where("age_years <> '0 - 18'")
