@@ -162,3 +162,11 @@ def test_merged_rows_are_shuffled_once(spark, monkeypatch):
     assert shuffles(spark, monkeypatch, lambda: upsert(spark, target, people.schema, change.unionByName(people.where("person_id = 8")), change)) == [1]
     found = {r["person_id"]: r["name"] for r in read_published(spark, target, people.schema).collect()}
     assert found == {None: "nobody", 200: "second"} | {i: "second" if i == 7 else "first" for i in range(100) if i != 8}
+
+
+def test_a_batch_is_folded_in_with_one_shuffle(spark, monkeypatch):
+    kept = incremental.IncrementalReport(spark, tempfile.mkdtemp(prefix="incremental-"))
+    kept.apply("first", batch(spark, people=[1, 2, 3], geocodes=[(1, 1, "Eden", "George")]))
+    # The summaries, then the locations.
+    assert shuffles(spark, monkeypatch, lambda: kept.apply("second", batch(spark, people=[4], geocodes=[(2, 1, "Eden", "Knysna")]))) == [1, 1]
+    assert {r["person_id"]: r["subdistrict"] for r in kept.person_locations().collect() if r["person_id"] in (1, 4)} == {1: "Knysna", 4: "Unknown Subdistrict"}
