@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -15,17 +16,25 @@ T = TypeVar("T")
 _kept: dict[str, object] = {}
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and the C library would keep it for this process alone."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def worker_value(key: str, make: Callable[[], T]) -> T:
     """The value ``make`` gives, built once per Python worker and kept for its later tasks of the same ``key``.
 
     Holds word caches and automata; only the last key is kept, and a new worker builds its own. What earlier
-    tasks freed goes back to the system first, because a worker lives through many jobs.
+    tasks and the building freed goes back to the system, because a worker lives through many jobs.
     """
     if key not in _kept:
         _kept.clear()
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
         _kept[key] = make()
+    release_memory()
     return _kept[key]
 
 
@@ -50,10 +59,10 @@ class Numbers(dict):
 
 
 def grown(array: np.ndarray, size: int) -> np.ndarray:
-    """``array``, with room for at least ``size`` rows."""
-    while len(array) < size:
-        array = np.concatenate([array, np.zeros_like(array)])
-    return array
+    """``array``, with room for at least ``size`` rows and, if it grows, a quarter more."""
+    if len(array) >= size:
+        return array
+    return np.concatenate([array, np.zeros((size + size // 4 - len(array), *array.shape[1:]), array.dtype)])
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

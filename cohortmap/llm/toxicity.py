@@ -27,6 +27,8 @@ GRAMS = (3, 5, 7)
 BUCKETS = 1 << 18
 FEATURES = len(GRAMS) + 2
 HIDDEN = 8
+# Windows scored together; their inputs take 6 MB.
+PART = 1024
 
 
 def gram_buckets(words: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -277,7 +279,7 @@ class Scorer:
                 describe(self.model.weights, [clean(w) for w in new]))
             self.known.new = []
         every = np.concatenate(numbers).T
-        found = np.concatenate([self.logits(every[:, at:at + 4096]) for at in range(0, every.shape[1], 4096)])
+        found = np.concatenate([self.logits(every[:, at:at + PART]) for at in range(0, every.shape[1], PART)])
         worst = np.maximum.reduceat(found, np.cumsum([0, *owner[:-1]])).astype(np.float64)
         return sigmoid(self.model.slope * worst + self.model.offset)
 
