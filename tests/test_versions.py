@@ -167,6 +167,14 @@ def test_merged_rows_are_shuffled_once(spark, monkeypatch):
 def test_a_batch_is_folded_in_with_one_shuffle(spark, monkeypatch):
     kept = incremental.IncrementalReport(spark, tempfile.mkdtemp(prefix="incremental-"))
     kept.apply("first", batch(spark, people=[1, 2, 3], geocodes=[(1, 1, "Eden", "George")]))
-    # The summaries come first, then the locations, which also need the lookup.
     assert shuffles(spark, monkeypatch, lambda: kept.apply("second", batch(spark, people=[4], geocodes=[(2, 1, "Eden", "Knysna")])))[0] == 1
     assert {r["person_id"]: r["subdistrict"] for r in kept.person_locations().collect() if r["person_id"] in (1, 4)} == {1: "Knysna", 4: "Unknown Subdistrict"}
+
+
+def test_kept_summaries_are_not_shuffled(spark):
+    kept = incremental.IncrementalReport(spark, tempfile.mkdtemp(prefix="incremental-"))
+    for name, district in (("first", "Knysna"), ("second", "George")):
+        kept.apply(name, batch(spark, people=[1, 2], geocodes=[(1 if name == "first" else 2, 1, "Eden", district)]))
+    found = kept.summary("second")
+    assert {r["person_id"]: r["geocode"] and r["geocode"]["subdistrict"] for r in found.collect()} == {1: "George", 2: None}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
