@@ -10,6 +10,7 @@ import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortmap.sources.sinks import hadoop_fs, path_exists
@@ -45,5 +46,7 @@ def add_per_key(rows: DataFrame, root: str, schema: T.StructType, key: str, aggr
     """Add one row per ``key`` of ``rows``, made by ``aggregates``, to the table under ``root``. Everything is shuffled once."""
     spark = rows.sparkSession
     count = bucket_count(spark, root) or max(BUCKETS, -(-rows.count() // BUCKET_ROWS))
-    new = rows.repartition(count, key).groupBy(key).agg(*aggregates).select(*schema.fieldNames())
+    # Spark's own bucket of each key, so that one task writes all of a bucket into one file.
+    cut = rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(count))).repartitionById(count, "bucket")
+    new = cut.groupBy("bucket", key).agg(*aggregates).select(*schema.fieldNames())
     new.write.insertInto(bucketed_table(spark, root, schema, key, count))

@@ -178,3 +178,5 @@ def test_kept_summaries_are_not_shuffled(spark):
     found = kept.summary("second")
     assert {r["person_id"]: r["geocode"] and r["geocode"]["subdistrict"] for r in found.collect()} == {1: "George", 2: None}
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    # Each batch has one file per bucket that it has people for.
+    assert len(part_files(os.path.join(kept.root, "summary"))) == 4
